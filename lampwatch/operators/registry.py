@@ -16,7 +16,7 @@ MODEL_ORDER = ("Decision Tree", "Logistic Regression", "K-Nearest Neighbors")
 SCORE_WEIGHTS = {"accuracy": 0.3, "f1": 0.3, "validation_acc": 0.2, "crossval_mean": 0.2}
 
 
-def _model_order(model: str = "model", order: tuple[str, ...] = MODEL_ORDER) -> F.Column:
+def model_order(model: str = "model", order: tuple[str, ...] = MODEL_ORDER) -> F.Column:
     expr = F.lit(len(order))
     for i, name in reversed(list(enumerate(order))):
         expr = F.when(F.col(model) == name, F.lit(i)).otherwise(expr)
@@ -25,7 +25,7 @@ def _model_order(model: str = "model", order: tuple[str, ...] = MODEL_ORDER) ->
 
 def model_leaderboard(runs: DataFrame, order: tuple[str, ...] = MODEL_ORDER) -> DataFrame:
     """Rank models within each run by descending accuracy (gapless, fixed tie order)."""
-    w = Window.partitionBy("run_id").orderBy(F.desc("accuracy"), _model_order("model", order),
+    w = Window.partitionBy("run_id").orderBy(F.desc("accuracy"), model_order("model", order),
                                              F.col("model"))
     return runs.withColumn("rank", F.row_number().over(w).cast("int"))
 
