@@ -24,6 +24,10 @@ CURRENT_CLASS_FEATURES = ("light_intensity", "voltage", "hour", "minute", "day_o
                           "intensity_rolling_std", "voltage_change", "lamp_on_duration",
                           "hour_light_interaction", "energy_estimate")
 
+# Feature columns whose grid cells prune neighbour candidates best: two
+# continuous history features, the intensity and the discrete hour.
+KNN_SEARCH_DIMS = ["intensity_rolling_std", "light_intensity", "lamp_on_duration", "hour"]
+
 FEATURE_COLUMNS = ("hour", "minute", "day_of_week", "is_weekend", "hour_sin", "hour_cos",
                    "light_category", "intensity_rolling_mean", "intensity_rolling_std",
                    "voltage_change", "lamp_on_duration", "hour_light_interaction",
@@ -61,7 +65,8 @@ def interaction_features(df: DataFrame, hour: str = "hour") -> DataFrame:
 def history_features(df: DataFrame, key: str = "device_id", order: str = "seq",
                      target: str | None = None, horizon: int = 3,
                      chunk_rows: int = S.DEFAULT_CHUNK_ROWS,
-                     bucket_width: int = S.DEFAULT_BUCKET_WIDTH) -> DataFrame:
+                     bucket_width: int = S.DEFAULT_BUCKET_WIDTH,
+                     run_base: DataFrame | None = None) -> DataFrame:
     """Add the per-device history features.
 
     * ``intensity_rolling_mean``: mean of the non-missing intensities of this
@@ -75,6 +80,11 @@ def history_features(df: DataFrame, key: str = "device_id", order: str = "seq",
 
     With ``target``, also adds ``next_<horizon>`` holding ``target`` of the
     row ``horizon`` positions later (NULL near the end of a series).
+
+    ``run_base`` (``key``, ``_run_base``) continues lamp-on runs from rows
+    that are not in ``df``: a run counts from position ``_run_base`` when no
+    lamp-off row of ``df`` comes later.  Streams use it to extend a device's
+    series batch by batch.
     """
     ahead = horizon if target else 0
     series = S.chunked(S.with_positions(df, key, order, bucket_width), 4, ahead, key,
@@ -87,6 +97,9 @@ def history_features(df: DataFrame, key: str = "device_id", order: str = "seq",
     v = F.col("voltage")
     last_off = F.greatest(F.max(off_pos).over(w.rowsBetween(Window.unboundedPreceding, 0)),
                           F.col("_off_before"))
+    if run_base is not None:
+        series = series.join(run_base.select(key, "_run_base"), key, "left")
+        last_off = F.greatest(last_off, F.col("_run_base"))
     out = (series.join(carry, [key, "chunk"], "left")
            .withColumn("intensity_rolling_mean", F.avg(i).over(w.rowsBetween(-2, 0)))
            .withColumn("intensity_rolling_std",
@@ -98,7 +111,7 @@ def history_features(df: DataFrame, key: str = "device_id", order: str = "seq",
                        .otherwise(F.col("pos") - F.coalesce(last_off, F.lit(0))).cast("int")))
     if target:
         out = out.withColumn(f"next_{horizon}", F.lead(target, horizon).over(w))
-    return out.filter(F.col("own")).drop("pos", "chunk", "own", "_off_before")
+    return out.filter(F.col("own")).drop("pos", "chunk", "own", "_off_before", "_run_base")
 
 
 def inject_noise(df: DataFrame, column: str = "light_intensity", rate: float = 0.1,

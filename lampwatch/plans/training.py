@@ -105,7 +105,8 @@ class Bundle:
             p = models.predict_with_probabilities(model, scaled, self.classes, name)
             out.append(p.select(*keys, "model", "prediction", "confidence", "probabilities"))
         nb = knn.knn_join(self.scaler.transform(base.select(*keys, *self.features)),
-                          self.knn_train, self.features, self.knn_k, q_keys=keys)
+                          self.knn_train, self.features, self.knn_k, q_keys=keys,
+                          grid_dims=FE.KNN_SEARCH_DIMS)
         votes = knn.knn_vote(nb, self.knn_train, self.classes, q_keys=keys,
                              weights=self.knn_weights, label="label")
         out.append(votes.select(*[F.col(f"q_{k}").alias(k) for k in keys],
@@ -145,7 +146,7 @@ def _predict_all(rows: DataFrame, train_scaled: DataFrame, classes: list[str], f
             p = models.predict_with_probabilities(model, assembled, classes, name)
             out.append(p.select(*gcols, *KEYS, *extra, "model", F.col("target").alias("actual"),
                                 F.col("prediction").alias("predicted"), "probabilities"))
-    nb = knn.knn_join(rows, train_scaled, feats, k, group=group)
+    nb = knn.knn_join(rows, train_scaled, feats, k, group=group, grid_dims=FE.KNN_SEARCH_DIMS)
     votes = knn.knn_vote(nb, train_scaled.withColumnRenamed("target", "label"), classes,
                          weights=weights, group=group)
     actual = rows.select(*gcols, *[F.col(c).alias(f"q_{c}") for c in KEYS],

@@ -89,14 +89,18 @@ def load_or_build(spark: SparkSession, paths: list[str] | str,
     return spark.read.parquet(paths[0])
 
 
-def replay_feed(df: DataFrame, time_col: str, out_dir: str, slices: int = 4) -> list[str]:
+def replay_feed(df: DataFrame, time_col: str, out_dir: str, slices: int = 4,
+                ordered_files: bool = False) -> list[str]:
     """Lay a table out as a time-ordered feed of Parquet folders.
 
     Rows are cut into ``slices`` consecutive ranges of ``time_col`` (by
     approximate quantiles, computed by Spark) and each range is written to its
     own folder ``part-00000`` ... in time order.  A file stream source over the
     folders then replays the table in arrival order, several micro-batches at a
-    time.  Returns the folder paths.
+    time.  With ``ordered_files`` each slice is one file sorted by time, so
+    every micro-batch of a one-file-per-trigger stream is a contiguous time
+    range (file sources order files by modification time only).  Returns the
+    folder paths.
     """
     micros = F.unix_micros(F.col(time_col).cast("timestamp"))
     probs = [i / slices for i in range(1, slices)]
@@ -111,6 +115,9 @@ def replay_feed(df: DataFrame, time_col: str, out_dir: str, slices: int = 4) ->
         if hi is not None:
             cond = cond & (micros <= F.lit(int(hi)))
         path = os.path.join(out_dir, f"part-{i:05d}")
-        df.filter(cond).write.mode("errorifexists").parquet(path)
+        part = df.filter(cond)
+        if ordered_files:
+            part = part.coalesce(1).sortWithinPartitions(time_col)
+        part.write.mode("errorifexists").parquet(path)
         folders.append(path)
     return folders
