@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lampwatch.functions import rules as R
+from lampwatch.functions.payload import strip_ws
 
 
 def _on_pct(voltage: str = "voltage") -> F.Column:
@@ -89,7 +90,6 @@ def latest_reading(df: DataFrame, key: str = "device_id", order: str = "seq") ->
 
 def ward_key(ward: str = "ward") -> F.Column:
     """Ward name trimmed of Unicode white space and lower-cased; 'unknown' when blank."""
-    from lampwatch.functions.payload import strip_ws
     k = F.lower(strip_ws(F.col(ward)))
     return F.when(k.isNull() | (k == ""), F.lit("unknown")).otherwise(k)
 
@@ -159,3 +159,21 @@ def rule_disagreement(cleaned: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n"),
                  F.count_if(~F.col("class").eqNullSafe(strict)).alias("n_disagree"))
             .withColumn("pct", F.lit(100.0) * F.col("n_disagree") / F.col("n")))
+
+
+def stuck_lamp_report(cleaned: DataFrame, bright: float = 70.0, dark: float = 30.0) -> DataFrame:
+    """Per device: readings with the lamp on in daylight or off in the dark.
+
+    ``on_by_day`` counts lamp-on readings with intensity >= ``bright``;
+    ``off_by_night`` counts lamp-off readings with intensity < ``dark``.
+    Shares are of the device's readings with a known intensity.
+    """
+    i = R.missing_nan("light_intensity")
+    on = R.lamp_on("voltage")
+    known = F.count(i)
+    return (cleaned.groupBy("device_id")
+            .agg(known.alias("n"), F.count_if(on & (i >= bright)).alias("on_by_day"),
+                 F.count_if(~on & (i < dark)).alias("off_by_night"))
+            .withColumn("pct_on_by_day", F.try_divide(F.lit(100.0) * F.col("on_by_day"), F.col("n")))
+            .withColumn("pct_off_by_night",
+                        F.try_divide(F.lit(100.0) * F.col("off_by_night"), F.col("n"))))

@@ -427,6 +427,17 @@ WITH {CLEAN_CTE}
 SELECT device_id, seq, hour(timestamp) * light_intensity / 100 AS hour_light_interaction,
        voltage * (100 - light_intensity) / 10000 AS energy_estimate FROM clean"""
 
-APPROX_DAILY_ACTIVE_DEVICES_SQL = """
+DAILY_ACTIVE_DEVICES_EXACT_SQL = """
 SELECT CAST(timestamp AS DATE) AS date, count(DISTINCT device_id) AS devices, count(*) AS readings
 FROM lamp_readings GROUP BY 1"""
+
+STUCK_LAMP_REPORT_SQL = f"""
+WITH {CLEAN_CTE}
+SELECT device_id, count(light_intensity) AS n,
+       count(*) FILTER (WHERE voltage > 0 AND light_intensity >= 70) AS on_by_day,
+       count(*) FILTER (WHERE NOT (voltage > 0) AND light_intensity < 30) AS off_by_night,
+       100.0 * count(*) FILTER (WHERE voltage > 0 AND light_intensity >= 70) / nullif(count(light_intensity), 0)
+         AS pct_on_by_day,
+       100.0 * count(*) FILTER (WHERE NOT (voltage > 0) AND light_intensity < 30) / nullif(count(light_intensity), 0)
+         AS pct_off_by_night
+FROM clean GROUP BY device_id"""

@@ -329,6 +329,11 @@ def approx_daily_active_devices(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.approx_daily_active_devices(tables.readings(spark, folder))
 
 
+def stuck_lamp_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Lamps on in daylight or off in the dark, per device."""
+    return analytics.stuck_lamp_report(cleaned(spark, folder))
+
+
 # ---------------------------------------------------------------- prediction log
 
 def _scored(spark: SparkSession, folder: str) -> DataFrame:
