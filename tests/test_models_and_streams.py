@@ -67,3 +67,50 @@ def test_capture_stream_equals_batch_rule(spark, small):
     cols = ["device_id", "seq", "timestamp", "light_intensity", "voltage"]
     assert got.select(*cols).exceptAll(want.select(*cols)).count() == 0
     assert want.select(*cols).exceptAll(got.select(*cols)).count() == 0
+
+
+def test_recent_and_live_streams_equal_batch(spark, small):
+    live = model_queries.live_readings(spark, small)
+    recent = jobs.recent_history_stream(spark, small)
+    want = jobs.recent_history_table(
+        jobs.C.top_by(live, 100, "device_id", "seq").drop("_rank")
+        .select(*jobs.RECENT_SCHEMA.fieldNames()))
+    assert recent.exceptAll(want.select(*recent.columns)).count() == 0
+    assert recent.count() == want.count()
+    stats = jobs.live_analytics_stream(spark, small)
+    want = jobs.live_analytics_table(jobs.C.top_by(live, 20, "device_id", "seq"))
+    assert stats.exceptAll(want.select(*stats.columns)).count() == 0
+    assert stats.count() == want.count()
+
+
+def test_prediction_log_stream_equals_sequential_replay(spark, small):
+    from lampwatch.sources import tables
+    got = jobs.prediction_log_stream(spark, small).toPandas()
+    log = tables.prediction_log(spark, small).toPandas()
+    log = log.sort_values(["logged_at", "model", "seq"], kind="stable")
+    fields = jobs.HELD_FIELDS
+    held = {}
+    for rec in log.to_dict("records"):
+        entries = held.setdefault(rec["device_id"], [])
+        key = tuple(rec[f] for f in fields)
+        if any(tuple(e[f] for f in fields) == key for e in entries):
+            continue
+        entries.append(rec)
+        if len(entries) > 20:
+            entries.pop(0)
+    want = sorted((d, i + 1, e["seq"], e["model"], e["prediction"])
+                  for d, es in held.items() for i, e in enumerate(es))
+    have = sorted((r.device_id, r.position, r.seq, r.model, r.prediction)
+                  for r in got.itertuples())
+    assert have == want
+
+
+def test_capture_progress_matches_its_rule(spark, small):
+    prog = {r.device_id: r for r in jobs.capture_progress(spark, small).collect()}
+    assert prog
+    for r in prog.values():
+        assert r.n <= r.target
+        assert r.pct == pytest.approx(100.0 * r.n / r.target)
+        assert r.s_per_reading == pytest.approx(r.elapsed_s / r.n)
+        want_eta = 0.0 if r.n == r.target else (r.target - r.n) * r.s_per_reading
+        assert r.eta_s == pytest.approx(want_eta)
