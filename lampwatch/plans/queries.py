@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from lampwatch.operators import (analytics, cleaning, evaluation, features, ingest, labeling,
                                  predictions, quality, registry, splitting)
+from lampwatch.plans import jobs
+from lampwatch.session import new_work_dir
 from lampwatch.sources import tables
 
 SPLIT_COLUMNS = ["light_intensity", "voltage", "label_numeric", "hour", "is_night", "label"]
@@ -55,8 +57,8 @@ def cleaned(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_readings(spark: SparkSession, folder: str) -> DataFrame:
-    """Deduplicated, clipped, snapped and classified readings."""
-    return cleaned(spark, folder)
+    """The cleaning job: reports, then the stored cleaned readings."""
+    return jobs.cleaning_job(tables.readings(spark, folder), new_work_dir(spark, "clean"))
 
 
 def null_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -133,7 +135,8 @@ def labelled(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def label_readings(spark: SparkSession, folder: str) -> DataFrame:
-    return labelled(spark, folder)
+    """The labelling job: stored labelled readings and label-code counts."""
+    return jobs.labelling_job(cleaned(spark, folder), new_work_dir(spark, "label"))
 
 
 def label_strict(spark: SparkSession, folder: str) -> DataFrame:
@@ -161,7 +164,8 @@ def rule_disagreement(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- features
 
 def build_features(spark: SparkSession, folder: str) -> DataFrame:
-    return features.build_features(cleaned(spark, folder))
+    """The feature job: the stored feature table (noise applied last)."""
+    return jobs.feature_job(cleaned(spark, folder), new_work_dir(spark, "features"))
 
 
 def calendar_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -238,13 +242,8 @@ def _audit_sides(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame
 
 
 def prepare_split(spark: SparkSession, folder: str) -> DataFrame:
-    """80/20 split by label; the test side is deduplicated on the six model columns."""
-    assigned = splitting.stratified_split(split_input(spark, folder))
-    train = assigned.filter(F.col("split") == "train")
-    test = (assigned.filter(F.col("split") == "test")
-            .groupBy(*SPLIT_COLUMNS).agg(F.min(F.struct("device_id", "seq")).alias("_k"))
-            .select("_k.device_id", "_k.seq", *SPLIT_COLUMNS, F.lit("test").alias("split")))
-    return train.unionByName(test).select("device_id", "seq", *SPLIT_COLUMNS, "split")
+    """The split job: 80/20 by label, test side deduplicated on the six model columns."""
+    return jobs.split_job(labelled(spark, folder), new_work_dir(spark, "split"))
 
 
 def _prepared_sides(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -273,8 +272,9 @@ def remove_leaked_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def split_leakage_audit(spark: SparkSession, folder: str) -> DataFrame:
-    train, test = _audit_sides(spark, folder)
-    return splitting.split_leakage_audit(train, test, AUDIT_COLUMNS)
+    """The audit job: stores the leak-free test rows, returns the audit row."""
+    assigned = splitting.stratified_split(labelled(spark, folder))
+    return jobs.leakage_audit_job(assigned, new_work_dir(spark, "leakage"))
 
 
 def three_way_split(spark: SparkSession, folder: str) -> DataFrame:
@@ -292,13 +292,13 @@ def stage_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Row counts, columns and types of every stage table."""
     raw = tables.readings(spark, folder)
     c = cleaning.clean_readings(raw)
-    prepared = prepare_split(spark, folder).drop("split")
     split = prepare_split(spark, folder)
+    side_columns = [c for c in split.columns if c != "split"]
     stages = {
         "raw": raw, "cleaned": c, "labelled": labeling.label_readings(c),
         "features": features.build_features(c), "forecast": features.future_class_target(c),
-        "train": split.filter(F.col("split") == "train").select(*prepared.columns),
-        "test": split.filter(F.col("split") == "test").select(*prepared.columns),
+        "train": split.filter(F.col("split") == "train").select(*side_columns),
+        "test": split.filter(F.col("split") == "test").select(*side_columns),
     }
     return quality.stage_audit(stages)
 
