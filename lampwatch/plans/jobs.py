@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +24,12 @@ def _store(df: DataFrame, out_dir: str, name: str) -> DataFrame:
 
 def cleaning_job(raw: DataFrame, out_dir: str) -> DataFrame:
     """Report missing values, duplicates, range and level violations; store the
-    cleaned readings and the cleaning summary."""
+    cleaned readings and the cleaning summary.
+
+    The raw input is persisted (memory, then disk) while the reports run, so
+    they share one read of the table; it is released at the end.
+    """
+    raw = raw.persist(StorageLevel.MEMORY_AND_DISK)
     _store(quality.null_counts(raw), out_dir, "report_missing")
     _store(quality.duplicate_count(raw), out_dir, "report_duplicates")
     _store(quality.range_violations(raw), out_dir, "report_range_violations")
@@ -31,6 +37,7 @@ def cleaning_job(raw: DataFrame, out_dir: str) -> DataFrame:
            "report_off_level_voltages")
     cleaned = _store(cleaning.clean_readings(raw), out_dir, "cleaned")
     _store(analytics.cleaning_summary(raw, cleaned), out_dir, "report_summary")
+    raw.unpersist()
     return cleaned
 
 
