@@ -6,8 +6,9 @@ and a class's first ``quota`` ranks go to the first side.  A window
 partitioned by class alone would send a whole class to one task, so the rank
 is built from (class, hash bucket) groups: bucket counts form a small table
 whose running sums give each bucket's offset, and rows are ranked only inside
-their bucket.  The result depends on the seed and the keys, never on the
-partitioning.
+their bucket (65,536 buckets per class).  The offset and quota tables are
+small; adaptive execution broadcasts them from their measured size.  The
+result depends on the seed and the keys, never on the partitioning.
 """
 
 from __future__ import annotations
@@ -15,8 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-BUCKET_BITS = 12
-MAX_BROADCAST_CLASSES = 4096
+BUCKET_BITS = 16
 KEYS = ("device_id", "seq")
 
 
@@ -35,16 +35,11 @@ def rank_within_class(df: DataFrame, label: str, seed: int, purpose: str,
     offsets = counts.select(label, "_b", F.coalesce(F.sum("_c").over(earlier), F.lit(0))
                             .alias("_before"))
     inside = Window.partitionBy(label, "_b").orderBy("_h", *keys)
-    return (tagged.join(_small(offsets, df), [label, "_b"])
+    return (tagged.join(offsets, [label, "_b"])
             .withColumn(out, F.col("_before") + F.row_number().over(inside))
             .drop("_h", "_b", "_before"))
 
 
-def _small(table: DataFrame, source: DataFrame) -> DataFrame:
-    """Broadcast a per-(class, bucket) table; it has at most classes x 4096 rows."""
-    return F.broadcast(table)
-
-
 def class_quotas(df: DataFrame, label: str, second_frac: float) -> DataFrame:
     """(label, n_label, quota): seats of the first side per class.
 
@@ -73,7 +68,7 @@ def stratified_assign(df: DataFrame, label: str, second_frac: float, seed: int =
     """Add ``out`` = ``first`` or ``second`` with exact per-class sizes."""
     quotas = class_quotas(df, label, second_frac).select(label, "quota")
     ranked = rank_within_class(df, label, seed, purpose, keys)
-    return (ranked.join(F.broadcast(quotas), label)
+    return (ranked.join(quotas, label)
             .withColumn(out, F.when(F.col("_rank") <= F.col("quota"), F.lit(first))
                         .otherwise(F.lit(second)))
             .drop("_rank", "quota"))
