@@ -49,6 +49,11 @@ def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(os.path.join(table, f"{BATCH}={batch_id}"))
 
 
+def read_batch(spark: SparkSession, table: str, batch_id: int) -> DataFrame:
+    """The rows one micro-batch wrote to ``table``."""
+    return spark.read.parquet(os.path.join(table, f"{BATCH}={batch_id}"))
+
+
 def read_table(spark: SparkSession, table: str, schema: T.StructType,
                before: int | None = None) -> DataFrame:
     """All batches of a table (optionally only those before ``before``)."""

@@ -22,7 +22,7 @@ from __future__ import annotations
 import os
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -60,14 +60,17 @@ def accept_deliveries(batch: DataFrame, batch_id: int, store: str) -> DataFrame:
     """New accepted live readings of a payload micro-batch.
 
     Deliveries are reduced to the earliest per (device_id, seq) inside the
-    batch and dropped when an earlier batch already delivered that message;
-    rejected payloads go to ``store/quarantine`` with their reason.
+    batch and dropped when an earlier batch already delivered that message.
+    The new deliveries are stored in ``store/delivered`` (and read back from
+    there, which also cuts the lineage); rejected payloads go to
+    ``store/quarantine`` with their reason.
     """
     spark = batch.sparkSession
+    delivered = os.path.join(store, "delivered")
     first = ingest.dedupe_deliveries(batch).drop("deliveries")
-    seen = C.read_table(spark, os.path.join(store, "delivered"), KEY_SCHEMA, before=batch_id)
-    new = first.join(seen.select(*KEYS), KEYS, "left_anti").cache()
-    C.write_batch(new.select(*KEYS), os.path.join(store, "delivered"), batch_id)
+    seen = C.read_table(spark, delivered, KEY_SCHEMA, before=batch_id)
+    C.write_batch(first.join(seen.select(*KEYS), KEYS, "left_anti"), delivered, batch_id)
+    new = C.read_batch(spark, delivered, batch_id)
     C.write_batch(ingest.rejected_payloads(new), os.path.join(store, "quarantine"), batch_id)
     accepted = ingest.parse_event_time(ingest.parse_payloads(new))
     return accepted.select(*READING_SCHEMA.fieldNames())
@@ -118,9 +121,10 @@ def capture_batch(batch: DataFrame, batch_id: int, store: str, devices: DataFram
     targets = ingest.capture_targets(devices)
     both = (old.withColumn("_new", F.lit(False))
             .unionByName(ingest.with_lamp_status(new).withColumn("_new", F.lit(True))))
-    ranked = (C.top_by(both.join(targets, "device_id", "left")
-                       .withColumn("target", F.coalesce("target", F.lit(ingest.DEFAULT_CAPTURE_TARGET))),
-                       10 ** 9, "device_id", "seq", descending=False)
+    ranked = (both.join(targets, "device_id", "left")
+              .withColumn("target", F.coalesce("target", F.lit(ingest.DEFAULT_CAPTURE_TARGET)))
+              .withColumn("_rank", F.row_number().over(
+                  Window.partitionBy("device_id").orderBy("seq")))
               .filter(F.col("_rank") <= F.col("target")))
     changed = ranked.filter(F.col("_new")).select("device_id").distinct()
     C.write_batch(ranked.join(changed, "device_id", "left_semi").select(*CAPTURE_SCHEMA.fieldNames()),
@@ -280,7 +284,7 @@ def stream_features(spark: SparkSession, folder: str) -> DataFrame:
     """History features of the live readings, maintained on the payload stream."""
     def handler(store):
         def on_batch(b: DataFrame, i: int) -> None:
-            features_batch(accept_deliveries(b, i, store).cache(), i, store)
+            features_batch(accept_deliveries(b, i, store), i, store)
         return on_batch
     work = _replay(spark, tables.payloads(spark, folder), "ingest_ts", "stream-features",
                    lambda feed, w: C.run_to_end(_payload_stream(spark, feed),

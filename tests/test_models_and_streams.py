@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from lampwatch.operators import features as FE
@@ -61,8 +62,8 @@ def test_capture_stream_equals_batch_rule(spark, small):
     got = jobs.capture_readings_stream(spark, small)
     live = ingest.live_readings(tables.payloads(spark, small))
     targets = ingest.capture_targets(tables.devices(spark, small))
-    want = (jobs.C.top_by(live, 10 ** 9, "device_id", "seq", descending=False)
-            .join(targets, "device_id", "left")
+    rank = F.row_number().over(Window.partitionBy("device_id").orderBy("seq"))
+    want = (live.withColumn("_rank", rank).join(targets, "device_id", "left")
             .filter(F.col("_rank") <= F.coalesce("target", F.lit(150))))
     cols = ["device_id", "seq", "timestamp", "light_intensity", "voltage"]
     assert got.select(*cols).exceptAll(want.select(*cols)).count() == 0
