@@ -335,6 +335,21 @@ def train_forecast(cleaned: DataFrame, out_dir: str, horizon: int = 3, seed: int
     return metrics
 
 
+# Hyper-parameters of the forecast models, as stored in the registry.
+FORECAST_PARAMS = {
+    TREE: {"max_depth": 5, "min_samples_leaf": 2, "criterion": "gini"},
+    LOGISTIC: {"C": 0.1, "max_iter": 2000, "penalty": "l2", "multi_class": "multinomial"},
+    KNN_FORECAST: {"n_neighbors": 7, "weights": "distance"},
+}
+
+
+def _params() -> F.Column:
+    expr = F.lit("{}")
+    for name, params in FORECAST_PARAMS.items():
+        expr = F.when(F.col("model") == name, F.lit(json.dumps(params))).otherwise(expr)
+    return expr
+
+
 def _append_registry(spark: SparkSession, metrics: DataFrame, task: str, scope: str,
                      train: DataFrame, split: DataFrame, importances, path: str) -> None:
     n_train = train.count()
@@ -347,7 +362,7 @@ def _append_registry(spark: SparkSession, metrics: DataFrame, task: str, scope:
                     "validation_acc", "crossval_mean", "crossval_std",
                     F.lit(n_train).cast("int").alias("n_train"),
                     F.lit(n_test).cast("int").alias("n_test"),
-                    F.lit("{}").alias("params"),
+                    _params().alias("params"),
                     F.when(F.col("model") == TREE, imp_map).alias("feature_importances"))
      .write.mode("append").parquet(path))
 

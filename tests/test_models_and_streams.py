@@ -115,3 +115,28 @@ def test_capture_progress_matches_its_rule(spark, small):
         assert r.s_per_reading == pytest.approx(r.elapsed_s / r.n)
         want_eta = 0.0 if r.n == r.target else (r.target - r.n) * r.s_per_reading
         assert r.eta_s == pytest.approx(want_eta)
+
+
+def test_forecast_training_job(spark, small):
+    import json
+    import tempfile
+    from lampwatch.plans import training
+    out = tempfile.mkdtemp(prefix="forecast-")
+    metrics = training.train_forecast(queries.cleaned(spark, small), out).collect()
+    assert {m.model for m in metrics} == {"Decision Tree", "Logistic Regression", "K-Nearest Neighbors"}
+    assert sum(m.is_best for m in metrics) == 1
+    best = max(metrics, key=lambda m: m.weighted_score)
+    assert best.is_best
+    for m in metrics:
+        want = 0.3 * m.accuracy + 0.3 * m.f1 + 0.2 * m.validation_acc + 0.2 * m.crossval_mean
+        assert m.weighted_score == pytest.approx(want)
+        assert 0 <= m.accuracy <= 1 and m.crossval_std >= 0
+        assert m.auc_roc is None or 0 <= m.auc_roc <= 1
+    registry = spark.read.parquet(os.path.join(out, "registry")).collect()
+    assert len(registry) == 3
+    params = {r.model: json.loads(r.params) for r in registry}
+    assert params["K-Nearest Neighbors"]["n_neighbors"] == 7
+    tree_row = [r for r in registry if r.model == "Decision Tree"][0]
+    assert tree_row.feature_importances and set(tree_row.feature_importances) == set(FE.FORECAST_FEATURES)
+    report = spark.read.parquet(os.path.join(out, "reports"))
+    assert report.filter("row_label = 'weighted avg'").count() == 3
