@@ -177,3 +177,23 @@ def stuck_lamp_report(cleaned: DataFrame, bright: float = 70.0, dark: float = 30
             .withColumn("pct_on_by_day", F.try_divide(F.lit(100.0) * F.col("on_by_day"), F.col("n")))
             .withColumn("pct_off_by_night",
                         F.try_divide(F.lit(100.0) * F.col("off_by_night"), F.col("n"))))
+
+
+def device_drift_report(cleaned: DataFrame) -> DataFrame:
+    """Per device and week: readings, mean intensity and lamp-on share, and their
+    change against the device's first reporting week.
+
+    Readings are first reduced to one row per (device, week), so the window
+    that finds each device's first week sees a few rows per device.
+    """
+    i = R.missing_nan("light_intensity")
+    week = F.to_date(F.date_trunc("week", F.col("timestamp").cast("timestamp")))
+    weekly = (cleaned.groupBy("device_id", week.alias("week_start"))
+              .agg(F.count(F.lit(1)).alias("n"), F.avg(i).alias("mean_intensity"),
+                   _on_pct().alias("pct_on")))
+    first = Window.partitionBy("device_id").orderBy("week_start").rowsBetween(
+        Window.unboundedPreceding, Window.unboundedFollowing)
+    return (weekly
+            .withColumn("delta_mean_intensity",
+                        F.col("mean_intensity") - F.first("mean_intensity").over(first))
+            .withColumn("delta_pct_on", F.col("pct_on") - F.first("pct_on").over(first)))

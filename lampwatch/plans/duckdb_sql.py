@@ -441,3 +441,14 @@ SELECT device_id, count(light_intensity) AS n,
        100.0 * count(*) FILTER (WHERE NOT (voltage > 0) AND light_intensity < 30) / nullif(count(light_intensity), 0)
          AS pct_off_by_night
 FROM clean GROUP BY device_id"""
+
+DEVICE_DRIFT_REPORT_SQL = f"""
+WITH {CLEAN_CTE},
+w AS (SELECT device_id, CAST(date_trunc('week', timestamp) AS DATE) AS week_start, count(*) AS n,
+             avg(light_intensity) AS mean_intensity,
+             100.0 * count(*) FILTER (WHERE voltage > 0) / count(*) AS pct_on
+      FROM clean GROUP BY 1, 2)
+SELECT *, mean_intensity - first_value(mean_intensity) OVER d AS delta_mean_intensity,
+       pct_on - first_value(pct_on) OVER d AS delta_pct_on
+FROM w WINDOW d AS (PARTITION BY device_id ORDER BY week_start
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"""

@@ -334,6 +334,11 @@ def stuck_lamp_report(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.stuck_lamp_report(cleaned(spark, folder))
 
 
+def device_drift_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly intensity and lamp-on share per device against its first week."""
+    return analytics.device_drift_report(cleaned(spark, folder))
+
+
 # ---------------------------------------------------------------- prediction log
 
 def _scored(spark: SparkSession, folder: str) -> DataFrame:
