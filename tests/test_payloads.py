@@ -14,6 +14,7 @@ def _payloads(spark, texts):
 
 
 def test_accepted_forms(spark):
+    # made-up sensor messages in the accepted variants, for the test only
     texts = [f"{{{T};90;0}}", f"{T};90;0", f"{{{{{T};90;0}}}}", f"{{ {T} ; 90 ; 0 }}",
              f"{{{T};90;0;extra}}", f"{{{T};1e2;-3}}", f"{{{T};nan;0}}", f"{{{T};1_0;inf}}",
              f"{{{T};\t90 ;0}}"]
@@ -27,6 +28,7 @@ def test_accepted_forms(spark):
 
 
 def test_rejections_and_reasons(spark):
+    # deliberately malformed messages, made up for the test
     texts = [f"{{{T};90}}", "", f"{{{T};abc;0}}", f"{{{T};;0}}", f"{{{T};90;0}} ",
              f"{{{T};90;0}}\n", f"{{{T};1d;0}}", f"{{{T};0x1p3;0}}", f"{{{T};1__0;0}}"]
     df = _payloads(spark, texts)
@@ -38,6 +40,7 @@ def test_rejections_and_reasons(spark):
 
 
 def test_reading_time_and_fallback(spark):
+    # made-up messages with valid and invalid reading times, for the test only
     texts = [f"{{{T};1;0}}", "{2026-3-2 7:5:9;1;0}", "{2026-02-30 10:00:00;1;0}",
              "{0000-00-00 00:00:00;1;0}", "{yesterday;1;0}", "{2026-03-02T10:00:00;1;0}",
              "{2026-03-02 10:00:60;1;0}", "{2026-03-02 10:00:00.5;1;0}"]

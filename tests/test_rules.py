@@ -69,6 +69,7 @@ def test_rolling_deviation_example(spark):
 
 
 def test_cleaning_keeps_first_copy_and_repairs(spark):
+    # made-up dirty readings (repeats, out-of-range and missing values) for the test
     ts = "2026-03-02 10:00:00"
     rows = [(1, 5, ts, 130.0, 110.0), (1, 2, ts, 130.0, 110.0), (1, 7, ts, float("nan"), 0.0),
             (1, 8, ts, NULL, 0.0), (2, 1, ts, 130.0, 110.0), (1, 9, ts, 100.0, 220.0)]
