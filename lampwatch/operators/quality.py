@@ -79,23 +79,31 @@ def out_of_order_readings(df: DataFrame, key: str = "device_id", order: str = "s
 
 
 def device_data_quality(df: DataFrame) -> DataFrame:
-    """Per-device counts of missing, out-of-range, off-level, repeated and out-of-order rows."""
+    """Per-device counts of missing, out-of-range, off-level, repeated and out-of-order rows.
+
+    One grouping by (device, timestamp, intensity, voltage) gives every count
+    but the out-of-order one: each group's size feeds the per-device sums and
+    the number of groups gives the distinct readings.  NaN intensity counts as
+    missing.
+    """
     i, v = R.missing_nan("light_intensity"), F.col("voltage")
-    base = df.groupBy("device_id").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_if(R.is_missing(i)).alias("missing_intensity"),
-        F.count_if(v.isNull()).alias("missing_voltage"),
-        F.count_if((i < 0) | (i > 100)).alias("out_of_range"),
-        F.count_if(v.isNotNull() & ~v.isin(*ALLOWED_VOLTAGES)).alias("off_level"),
-    )
     values = df.select("device_id", "timestamp", i.alias("light_intensity"), "voltage")
-    distinct = (values.groupBy("device_id", *READING_VALUES).agg(F.count(F.lit(1)).alias("_c"))
-                .groupBy("device_id").agg((F.sum("_c") - F.count(F.lit(1))).alias("duplicates")))
+    groups = values.groupBy("device_id", *READING_VALUES).agg(F.count(F.lit(1)).alias("_c"))
+    gi, gv, c = F.col("light_intensity"), F.col("voltage"), F.col("_c")
+    base = groups.groupBy("device_id").agg(
+        F.sum(c).alias("n"),
+        F.sum(F.when(gi.isNull(), c).otherwise(0)).alias("missing_intensity"),
+        F.sum(F.when(gv.isNull(), c).otherwise(0)).alias("missing_voltage"),
+        F.sum(F.when((gi < 0) | (gi > 100), c).otherwise(0)).alias("out_of_range"),
+        F.sum(F.when(gv.isNotNull() & ~gv.isin(*ALLOWED_VOLTAGES), c).otherwise(0)).alias("off_level"),
+        (F.sum(c) - F.count(F.lit(1))).alias("duplicates"))
     late = (out_of_order_readings(df).groupBy("device_id")
             .agg(F.count(F.lit(1)).alias("out_of_order")))
-    return (base.join(distinct, "device_id", "left").join(late, "device_id", "left")
-            .select("device_id", "n", "missing_intensity", "missing_voltage", "out_of_range",
-                    "off_level", F.coalesce("duplicates", F.lit(0)).cast("long").alias("duplicates"),
+    return (base.join(late, "device_id", "left")
+            .select("device_id", F.col("n").cast("long").alias("n"),
+                    *[F.col(k).cast("long").alias(k) for k in
+                      ("missing_intensity", "missing_voltage", "out_of_range", "off_level",
+                       "duplicates")],
                     F.coalesce("out_of_order", F.lit(0)).cast("long").alias("out_of_order")))
 
 
