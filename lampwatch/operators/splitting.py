@@ -85,7 +85,7 @@ def three_way_split(df: DataFrame, label: str = "next_period_class", seed: int =
                     keys: tuple[str, ...] = KEYS) -> DataFrame:
     """70/15/15 train/validation/test, both steps stratified on ``label``."""
     step1 = stratified_assign(df, label, held_out, seed, "three_way/1", "train", "rest",
-                              keys=keys).cache()
+                              keys=keys)
     train = step1.filter(F.col("split") == "train")
     rest = stratified_assign(step1.filter(F.col("split") == "rest").drop("split"), label,
                              test_of_held_out, seed, "three_way/2", "validation", "test",

@@ -237,7 +237,7 @@ def stratified_split(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _audit_sides(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    s = splitting.stratified_split(labelled(spark, folder)).cache()
+    s = splitting.stratified_split(labelled(spark, folder))
     return (s.filter(F.col("split") == "train"), s.filter(F.col("split") == "test"))
 
 
@@ -247,7 +247,7 @@ def prepare_split(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _prepared_sides(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    s = splitting.stratified_split(split_input(spark, folder)).cache()
+    s = splitting.stratified_split(split_input(spark, folder))
     return (s.filter(F.col("split") == "train"), s.filter(F.col("split") == "test"))
 
 
