@@ -91,15 +91,7 @@ class Words:
 
     def codes(self) -> np.ndarray:
         """A 64-bit code for each word; equal words have equal codes."""
-        if not len(self.starts):
-            return np.zeros(0, np.uint64)
-        lengths = self.ends - self.starts
-        total = int(lengths.sum())
-        heads = np.concatenate(([0], np.cumsum(lengths)[:-1]))
-        place = np.arange(total) - np.repeat(heads, lengths)
-        inside = np.repeat(self.starts, lengths) + place
-        powers = np.multiply.accumulate(np.full(int(lengths.max()), _STEP | np.uint64(1)))
-        return mix(np.add.reduceat(_BYTE_CODES[self.data[inside]] * powers[place], heads))
+        return range_codes(self.data, self.starts, self.ends)
 
 
 def split_words(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> Words:
@@ -130,3 +122,41 @@ def windows(codes: np.ndarray, first: np.ndarray, width: int) -> tuple[np.ndarra
     last = np.repeat(first[1:], np.diff(first))[:n]
     start = np.flatnonzero(np.arange(n) + width <= last)
     return mix(out[start]), start
+
+
+@dataclass
+class Lines:
+    """The lines that hold a word: byte range without outer white space, text and number in it."""
+
+    starts: np.ndarray
+    ends: np.ndarray
+    row: np.ndarray
+    number: np.ndarray
+
+
+def split_lines(words: Words, offsets: np.ndarray, strip: bool) -> Lines:
+    """Cut texts at line feeds; ``strip`` leaves out white space around a line."""
+    breaks = np.flatnonzero(words.data == 10)
+    starts = np.unique(np.concatenate((offsets[:-1], breaks + 1)))
+    ends = np.append(starts[1:], len(words.data))
+    ends -= np.isin(ends, breaks + 1) & (ends > starts)
+    low, high = np.searchsorted(words.starts, starts), np.searchsorted(words.starts, ends)
+    holds = high > low
+    starts, ends, low, high = starts[holds], ends[holds], low[holds], high[holds]
+    row = np.searchsorted(offsets, starts, "right") - 1
+    number = np.searchsorted(breaks, starts) - np.searchsorted(breaks, offsets[row])
+    if strip:
+        starts, ends = words.starts[low], words.ends[high - 1]
+    return Lines(starts, ends, row, number)
+
+
+def range_codes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit code for each non-empty byte range; equal contents have equal codes."""
+    if not len(starts):
+        return np.zeros(0, np.uint64)
+    lengths = ends - starts
+    heads = np.cumsum(lengths) - lengths
+    place = np.arange(int(lengths.sum())) - np.repeat(heads, lengths)
+    powers = np.multiply.accumulate(np.full(int(lengths.max()), _STEP | np.uint64(1)))
+    inside = np.repeat(starts, lengths) + place
+    return mix(np.add.reduceat(_BYTE_CODES[data[inside]] * powers[place], heads))
