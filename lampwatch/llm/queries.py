@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lampwatch.llm import mixing, near_duplicates, quality_rules, repeated_lines, subwords
+from lampwatch.llm import (fingerprints, language_model, mixing, near_duplicates, quality_classifier, quality_rules,
+                           repeated_lines, subwords, url_filter)
 from lampwatch.sources.tables import read_table
 
 
@@ -43,3 +44,31 @@ def subword_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def text_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and verdict of the quality rules for each document."""
     return quality_rules.quality_rules(read_table(spark, folder, "documents"))
+
+
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's URL is allowed, by the listed rules or by what they teach."""
+    return url_filter.filter_urls(read_table(spark, folder, "pages"), URL_RULES)
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of each document, learnt from four fifths of the labelled ones."""
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    held_out = quality_classifier.is_held_out(F.col("doc_id"), 5, 0)
+    trees = quality_classifier.learn_quality(docs, labels.filter(~held_out))
+    return quality_classifier.score_quality(docs, trees).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def fingerprint_likeness(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of each document and an edited copy, and how alike they are."""
+    return fingerprints.document_fingerprints(read_table(spark, folder, "documents"))
+
+
+def language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of each document, learnt from six sevenths of them."""
+    held_out = quality_classifier.is_held_out(F.col("doc_id"), 7, 2)
+    scored = language_model.score_documents(read_table(spark, folder, "documents"), ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), *[c for c in scored.columns if c != "doc_id"])
