@@ -75,8 +75,10 @@ def learn_quality(docs: DataFrame, labels: DataFrame) -> Trees:
     rows = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
             .join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled"))
             .select("label", "text").mapInArrow(_measure, "label double, statistics array<double>").toArrow())
-    table = np.array(rows.column("statistics").to_pylist()).reshape(len(rows), -1)
-    order = np.lexsort(table.T) if len(rows) else []  # the same trees however the rows arrive
+    if not len(rows):
+        return train(np.zeros((0, 1)), np.zeros(0))
+    table = np.array(rows.column("statistics").to_pylist())
+    order = np.lexsort(table.T)  # the same trees however the rows arrive
     return train(table[order], rows.column("label").to_numpy()[order])
 
 

@@ -21,9 +21,9 @@ MIN_WORDS = 10
 WINDOW = 5
 #: Most of a text's words, in percent, that repeated runs of ``WINDOW`` words may cover.
 MAX_REPEATED_PERCENT = 20
-#: A repeated substring of this many words rejects a text of which it is a tenth or more.
+#: A repeated substring of this many words rejects a text of which it is over a twentieth.
 MAX_REPEAT_WORDS = 50
-MAX_REPEAT_PERCENT = 10
+MAX_REPEAT_PERCENT = 5
 SYMBOLS = b"#*$%&|<>"
 
 RESULT = ("doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
