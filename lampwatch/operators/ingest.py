@@ -77,7 +77,7 @@ def parse_event_time(parsed: DataFrame, text_col: str = "timestamp_str",
     ``used_fallback`` marks rows whose text was not a valid time.
     """
     ts = P.parse_reading_time(text_col)
-    fallback = (F.date_trunc("second", F.col(fallback_col)).cast("timestamp_ntz")
+    fallback = (F.substring(F.col(fallback_col).cast("string"), 1, 19).cast("timestamp_ntz")
                 if fallback_col else F.lit(None).cast("timestamp_ntz"))
     return (parsed.withColumn("_ts", ts)
             .withColumn("used_fallback", F.col("_ts").isNull())

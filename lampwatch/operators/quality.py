@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lampwatch.functions.times import naive_micros
 from lampwatch.functions import rules as R
 from lampwatch.operators import series as S
 from lampwatch.operators.cleaning import READING_VALUES
@@ -69,11 +70,10 @@ def out_of_order_readings(df: DataFrame, key: str = "device_id", order: str = "s
     carry = S.prefix_over_chunks(series, F.col(ts), "max", "_carry", key)
     w = S.series_window(key).rowsBetween(Window.unboundedPreceding, -1)
     latest = F.greatest(F.max(ts).over(w), F.col("_carry"))
-    micros = lambda c: F.unix_micros(F.col(c).cast("timestamp"))
     return (series.join(carry, [key, "chunk"], "left")
             .withColumn("_latest_before", latest)
             .filter(F.col(ts) < F.col("_latest_before"))
-            .withColumn("behind_s", F.floor((micros("_latest_before") - micros(ts))
+            .withColumn("behind_s", F.floor((naive_micros("_latest_before") - naive_micros(ts))
                                             / F.lit(1_000_000)).cast("long"))
             .drop("_latest_before", "_carry", "pos", "chunk", "own"))
 

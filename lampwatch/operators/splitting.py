@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 BUCKET_BITS = 16
+#: Row counts as decimals: the product of two stays exact.
+COUNT = "decimal(18,0)"
 KEYS = ("device_id", "seq")
 
 
@@ -47,15 +49,19 @@ def class_quotas(df: DataFrame, label: str, second_frac: float) -> DataFrame:
     ``floor(seats * n_label / n)`` and the leftover seats go one each to the
     classes with the largest fractional remainders (ties: label ascending).
     """
-    per_class = df.groupBy(label).agg(F.count(F.lit(1)).alias("n_label"))
+    return quotas_of(df.groupBy(label).agg(F.count(F.lit(1)).alias("n_label")), label, second_frac)
+
+
+def quotas_of(per_class: DataFrame, label: str, second_frac: float) -> DataFrame:
+    """``class_quotas`` from a table of classes and their row counts ``n_label``."""
     total = per_class.agg(F.sum("n_label").alias("n"))
     seats = (F.col("n") - F.ceil(F.lit(float(second_frac)) * F.col("n"))).cast("long")
     with_total = (per_class.withColumn("_k", F.lit(1))
                   .join(total.withColumn("_k", F.lit(1)), "_k").drop("_k")
                   .withColumn("_seats", seats)
-                  .withColumn("_base", F.floor(F.col("_seats") * F.col("n_label") / F.col("n"))
-                              .cast("long"))
-                  .withColumn("_rem", F.pmod(F.col("_seats") * F.col("n_label"), F.col("n"))))
+                  .withColumn("_share", F.col("_seats").cast(COUNT) * F.col("n_label").cast(COUNT))
+                  .withColumn("_rem", F.pmod(F.col("_share"), F.col("n").cast(COUNT)))
+                  .withColumn("_base", F.expr("_share div n")))
     order = Window.orderBy(F.desc("_rem"), F.col(label))
     left = F.col("_seats") - F.sum("_base").over(Window.partitionBy(F.lit(1)))
     return (with_total.withColumn("_extra", (F.row_number().over(order) <= left).cast("long"))

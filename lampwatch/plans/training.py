@@ -42,6 +42,9 @@ def _phase(name: str):
     yield
     log.info("%s took %.1fs", name, time.time() - start)
 
+#: Deviations from the mean that stand for an infinite feature.
+FAR = 10.0
+
 
 @dataclass
 class Bundle:
@@ -92,20 +95,21 @@ class Bundle:
         """One row per input row and model: prediction, confidence and probabilities.
 
         ``rows`` hold the unscaled features; rows with a missing feature are
-        skipped.
+        skipped.  An infinite feature counts as ``FAR`` deviations from the mean.
         """
         present = F.lit(True)
         for c in self.features:
             present = present & F.col(c).isNotNull() & ~F.isnan(F.col(c))
         base = rows.filter(present)
-        scaled = models.assemble(self.scaler.transform(base.select(*keys, *self.features)),
-                                 self.features)
+        inputs = self.scaler.transform(base.select(*keys, *self.features)).withColumns(
+            {c: F.when(F.abs(F.col(c)) == float("inf"), F.signum(c) * FAR).otherwise(F.col(c))
+             for c in self.features})
+        scaled = models.assemble(inputs, self.features)
         out = []
         for name, model in ((TREE, self.tree), (LOGISTIC, self.logistic)):
             p = models.predict_with_probabilities(model, scaled, self.classes, name)
             out.append(p.select(*keys, "model", "prediction", "confidence", "probabilities"))
-        nb = knn.knn_join(self.scaler.transform(base.select(*keys, *self.features)),
-                          self.knn_train, self.features, self.knn_k, q_keys=keys,
+        nb = knn.knn_join(inputs, self.knn_train, self.features, self.knn_k, q_keys=keys,
                           grid_dims=FE.KNN_SEARCH_DIMS)
         votes = knn.knn_vote(nb, self.knn_train, self.classes, q_keys=keys,
                              weights=self.knn_weights, label="label")
@@ -228,15 +232,14 @@ def prepare_forecast(cleaned: DataFrame, out_dir: str, horizon: int = 3, seed: i
                      ) -> ForecastData:
     """Build (or reuse) the stored forecast table, its split and folds, and scale it.
 
-    Rows are split first (``three_way_split``), then rows with a missing
-    feature are dropped; labels are coded and features scaled on train only.
+    Rows with a missing feature are dropped before the split; labels are coded and features scaled on train only.
     """
     spark = cleaned.sparkSession
     feats = list(FE.FORECAST_FEATURES)
     with _phase("forecast table"):
         forecast = load_or_build(spark, os.path.join(out_dir, "forecast"),
                                  lambda: FE.future_class_target(cleaned, horizon))
-    rows = forecast.withColumnRenamed("next_period_class", "target")
+    rows = _present(forecast.withColumnRenamed("next_period_class", "target"), feats)
     with _phase("split and folds"):
         split = load_or_build(spark, os.path.join(out_dir, "split"),
                               lambda: splitting.three_way_split(rows, "target", seed))
@@ -244,7 +247,6 @@ def prepare_forecast(cleaned: DataFrame, out_dir: str, horizon: int = 3, seed: i
                               lambda: splitting.stratified_folds(
                                   split.filter(F.col("split") == "train").select(*KEYS, "target"),
                                   "target", 5, seed).select(*KEYS, "fold"))
-    split = _present(split, feats)
     train = split.filter(F.col("split") == "train")
     classes = [r.label for r in models.index_labels(train, "target").orderBy("code").collect()]
     scaler = models.Scaler.fit(train, feats)

@@ -9,6 +9,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lampwatch.functions.times import naive_micros
+
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
@@ -65,7 +67,7 @@ def write_csv(df: DataFrame, path: str, backup: bool = True) -> str | None:
     for field in df.schema.fields:
         if field.dataType.typeName() in ("timestamp", "timestamp_ntz"):
             out = out.withColumn(field.name,
-                                 F.date_format(F.col(field.name), CSV_TIMESTAMP_FORMAT))
+                                 F.substring(F.col(field.name).cast("string"), 1, 19))
     (out.write.mode("errorifexists").option("header", True)
         .option("nullValue", "").option("emptyValue", "\"\"").csv(path))
     return moved
@@ -73,7 +75,7 @@ def write_csv(df: DataFrame, path: str, backup: bool = True) -> str | None:
 
 def load_or_build(spark: SparkSession, paths: list[str] | str,
                   build: Callable[[], DataFrame] | None = None) -> DataFrame:
-    """Read the first stage table of ``paths`` that exists.
+    """Read the first stage table of ``paths`` that was written to its end.
 
     Otherwise compute it with ``build``, store it as Parquet at the first path
     and return the stored copy, which also cuts the lineage.
@@ -81,28 +83,27 @@ def load_or_build(spark: SparkSession, paths: list[str] | str,
     if isinstance(paths, str):
         paths = [paths]
     for path in paths:
-        if path_exists(spark, path):
+        if path_exists(spark, os.path.join(path, "_SUCCESS")):
             return spark.read.parquet(path)
     if build is None:
         raise FileNotFoundError(f"none of {paths} exists and nothing can build it")
+    if path_exists(spark, paths[0]):
+        move_aside(spark, paths[0])  # what a failed write left
     build().write.mode("errorifexists").parquet(paths[0])
     return spark.read.parquet(paths[0])
 
 
-def replay_feed(df: DataFrame, time_col: str, out_dir: str, slices: int = 4,
-                ordered_files: bool = False) -> list[str]:
+def replay_feed(df: DataFrame, time_col: str, out_dir: str, slices: int = 4) -> list[str]:
     """Lay a table out as a time-ordered feed of Parquet folders.
 
     Rows are cut into ``slices`` consecutive ranges of ``time_col`` (by
     approximate quantiles, computed by Spark) and each range is written to its
     own folder ``part-00000`` ... in time order.  A file stream source over the
     folders then replays the table in arrival order, several micro-batches at a
-    time.  With ``ordered_files`` each slice is one file sorted by time, so
-    every micro-batch of a one-file-per-trigger stream is a contiguous time
-    range (file sources order files by modification time only).  Returns the
+    time.  Returns the
     folder paths.
     """
-    micros = F.unix_micros(F.col(time_col).cast("timestamp"))
+    micros = naive_micros(time_col)
     probs = [i / slices for i in range(1, slices)]
     cuts = df.select(micros.alias("_t")).approxQuantile("_t", probs, 1e-3) if probs else []
     bounds = [None, *cuts, None]
@@ -115,9 +116,6 @@ def replay_feed(df: DataFrame, time_col: str, out_dir: str, slices: int = 4,
         if hi is not None:
             cond = cond & (micros <= F.lit(int(hi)))
         path = os.path.join(out_dir, f"part-{i:05d}")
-        part = df.filter(cond)
-        if ordered_files:
-            part = part.coalesce(1).sortWithinPartitions(time_col)
-        part.write.mode("errorifexists").parquet(path)
+        df.filter(cond).write.mode("errorifexists").parquet(path)
         folders.append(path)
     return folders

@@ -24,14 +24,20 @@ BATCH = "_batch"
 
 def stage_feed(df: DataFrame, time_col: str, feed_dir: str, slices: int) -> list[str]:
     """Write ``df`` as time-ordered slices; returns the slice folders in order."""
-    return replay_feed(df, time_col, feed_dir, slices, ordered_files=True)
+    return replay_feed(df, time_col, feed_dir, slices)
 
 
 def stream_of(spark: SparkSession, feed_glob: str, schema: T.StructType,
-              files_per_batch: int = 1) -> DataFrame:
-    """A file stream over the feed with a fixed schema, a few files per micro-batch."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(feed_glob))
+              files_per_batch: int | None = None) -> DataFrame:
+    """A file stream over the feed with a fixed schema.
+
+    A micro-batch takes all files that have come since the last one, or at most
+    ``files_per_batch``.
+    """
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(feed_glob)
 
 
 def run_to_end(stream: DataFrame, checkpoint: str, handler: Callable[[DataFrame, int], None]

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lampwatch.functions.times import naive_micros
 from lampwatch.functions import rules as R
 from lampwatch.operators import cleaning, features as FE, ingest, predictions, scoring
 from lampwatch.session import new_work_dir
@@ -82,7 +83,7 @@ def _payload_stream(spark: SparkSession, feed: str) -> DataFrame:
 
 def _replay(spark: SparkSession, source: DataFrame, time_col: str, purpose: str,
             run_one) -> str:
-    """Replay ``source`` as a feed in two halves with a restart in between."""
+    """Replay ``source`` as a feed, one slice a micro-batch, with a restart after each."""
     work = new_work_dir(spark, purpose)
     feed = os.path.join(work, "feed")
     staged = os.path.join(work, "staged")
@@ -91,11 +92,9 @@ def _replay(spark: SparkSession, source: DataFrame, time_col: str, purpose: str,
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     fs = jvm.org.apache.hadoop.fs.Path(staged).getFileSystem(conf)
     fs.mkdirs(jvm.org.apache.hadoop.fs.Path(feed))
-    half = (len(folders) + 1) // 2
-    for phase in (folders[:half], folders[half:]):
-        for folder in phase:
-            fs.rename(jvm.org.apache.hadoop.fs.Path(folder),
-                      jvm.org.apache.hadoop.fs.Path(os.path.join(feed, os.path.basename(folder))))
+    for folder in folders:
+        fs.rename(jvm.org.apache.hadoop.fs.Path(folder),
+                  jvm.org.apache.hadoop.fs.Path(os.path.join(feed, os.path.basename(folder))))
         run_one(feed, work)
     return work
 
@@ -154,7 +153,7 @@ def capture_readings_stream(spark: SparkSession, folder: str) -> DataFrame:
 def capture_progress_table(captured: DataFrame, devices: DataFrame) -> DataFrame:
     """Per-device count, percent of target, seconds per reading and time left."""
     targets = ingest.capture_targets(devices)
-    secs = lambda c: F.unix_micros(F.col(c).cast("timestamp")) / F.lit(1e6)
+    secs = lambda c: naive_micros(c) / F.lit(1e6)
     per = (captured.groupBy("device_id")
            .agg(F.count(F.lit(1)).alias("n"), F.min("ingest_ts").alias("_first"),
                 F.max("ingest_ts").alias("_last")))
