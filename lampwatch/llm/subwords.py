@@ -28,7 +28,7 @@ from lampwatch.llm.words import chunks, text_bytes
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 #: Distinct words that a worker remembers before it starts afresh.
-CACHED_WORDS = 800_000
+CACHED_WORDS = 500_000
 #: Stands for the mark of a word's end; it never occurs inside a word.
 END = b" "
 #: Longer words are merged one by one, shorter ones together.
