@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from lampwatch.functions import rules as R
 from lampwatch.functions.payload import strip_ws
+from lampwatch.functions.times import week_start
 
 
 def _on_pct(voltage: str = "voltage") -> F.Column:
@@ -187,8 +188,7 @@ def device_drift_report(cleaned: DataFrame) -> DataFrame:
     that finds each device's first week sees a few rows per device.
     """
     i = R.missing_nan("light_intensity")
-    week = F.to_date(F.date_trunc("week", F.col("timestamp").cast("timestamp")))
-    weekly = (cleaned.groupBy("device_id", week.alias("week_start"))
+    weekly = (cleaned.groupBy("device_id", week_start("timestamp").alias("week_start"))
               .agg(F.count(F.lit(1)).alias("n"), F.avg(i).alias("mean_intensity"),
                    _on_pct().alias("pct_on")))
     first = Window.partitionBy("device_id").orderBy("week_start").rowsBetween(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lampwatch.functions import rules as R
 
@@ -36,10 +37,13 @@ def label_readings(cleaned: DataFrame) -> DataFrame:
     return resolve_label(cleaned).transform(encode_label)
 
 
-def select_features(df: DataFrame, target: str, exclude: tuple[str, ...] = ("timestamp", "date"),
-                    keep: tuple[str, ...] = ()) -> list[str]:
-    """Model input columns: numeric columns other than the target, keys and ``exclude``."""
-    numeric = ("int", "bigint", "double", "float", "smallint", "tinyint")
-    return [f.name for f in df.schema.fields
-            if f.name not in (target, *exclude, *keep)
-            and f.dataType.simpleString() in numeric]
+def select_features(df: DataFrame, target: str = "class",
+                    identifiers: tuple[str, ...] = ("device_id", "seq")) -> DataFrame:
+    """What a model may see: every numeric column but the identifiers, and the target.
+
+    Columns are chosen by type, so texts, dates and times drop out whatever
+    their names.  All rows stay, those with missing values too.
+    """
+    numeric = [f.name for f in df.schema.fields
+               if isinstance(f.dataType, T.NumericType) and f.name not in (target, *identifiers)]
+    return df.select(*numeric, target)

@@ -281,10 +281,11 @@ r AS (SELECT model, run_id, accuracy, f1, validation_acc FROM (
 SELECT model, n_predictions, run_id, accuracy, f1, validation_acc FROM v JOIN r USING (model)"""
 
 SCORED_CTE = f"""
-sc AS (SELECT device_id, seq, model, prediction, probabilities, input_intensity, input_voltage,
+sc AS (SELECT device_id, seq, model, timestamp, prediction, confidence, probabilities,
               {_RULE.format(v='input_voltage', i='input_intensity')} AS actual FROM (
          SELECT *, row_number() OVER (PARTITION BY device_id, seq, model
-                                      ORDER BY logged_at, prediction, confidence) AS rn
+                                      ORDER BY logged_at, prediction, confidence, timestamp,
+                                               input_intensity, input_voltage) AS rn
          FROM prediction_log) WHERE rn = 1)"""
 
 ACCURACY_BY_MODEL_SQL = f"""
@@ -452,3 +453,73 @@ SELECT *, mean_intensity - first_value(mean_intensity) OVER d AS delta_mean_inte
        pct_on - first_value(pct_on) OVER d AS delta_pct_on
 FROM w WINDOW d AS (PARTITION BY device_id ORDER BY week_start
                     ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"""
+
+SELECT_FEATURES_SQL = f"""
+WITH {_FEATURE_CTE}
+SELECT light_intensity, voltage, hour, CAST(minute(timestamp) AS INT) AS minute,
+       CAST(isodow(timestamp) - 1 AS INT) AS day_of_week,
+       CAST(isodow(timestamp) - 1 IN (5, 6) AS INT) AS is_weekend,
+       sin(2 * pi() * hour / 24) AS hour_sin, cos(2 * pi() * hour / 24) AS hour_cos,
+       intensity_rolling_mean, intensity_rolling_std, voltage_change, lamp_on_duration,
+       hour * light_intensity / 100 AS hour_light_interaction,
+       voltage * (100 - light_intensity) / 10000 AS energy_estimate, class
+FROM fe"""
+
+OUTCOMES_CTE = f"""
+{SCORED_CTE},
+rd AS (SELECT device_id, seq, {_RULE.format(v='input_voltage', i='input_intensity')} AS period FROM (
+         SELECT *, row_number() OVER (PARTITION BY device_id, seq
+                                      ORDER BY logged_at, input_intensity, input_voltage) AS rn
+         FROM prediction_log) WHERE rn = 1),
+nx AS (SELECT device_id, seq, lead(seq, 3) OVER s AS actual_seq, lead(period, 3) OVER s AS later
+       FROM rd WINDOW s AS (PARTITION BY device_id ORDER BY seq)),
+oc AS (SELECT device_id, seq, model, prediction, confidence, actual_seq, later AS actual,
+              prediction = later AS correct
+       FROM sc JOIN nx USING (device_id, seq) WHERE actual_seq IS NOT NULL)"""
+
+FORECAST_OUTCOMES_SQL = f"WITH {OUTCOMES_CTE} SELECT * FROM oc"
+
+FORECAST_CALIBRATION_SQL = f"""
+WITH {OUTCOMES_CTE}
+SELECT model, CAST(least(floor(confidence / 10), 9) AS INT) AS band, count(*) AS n,
+       avg(confidence) AS mean_confidence, 100 * avg(CAST(correct AS INT)) AS pct_correct
+FROM oc
+WHERE confidence BETWEEN 0 AND 100 AND (device_id, seq, model) NOT IN (
+  SELECT (device_id, seq, model) FROM prediction_log WHERE cardinality(probabilities) = 0)
+GROUP BY 1, 2"""
+
+MODEL_DRIFT_BY_WARD_SQL = f"""
+WITH {SCORED_CTE},
+w AS (SELECT device_id, nullif(lower(trim(ward)), '') AS k FROM lamp_devices),
+a AS (SELECT coalesce(k, 'unknown') AS ward_key, CAST(date_trunc('week', timestamp) AS DATE) AS week_start,
+             model, count(*) AS n, avg(CAST(prediction = actual AS INT)) AS accuracy
+      FROM sc LEFT JOIN w USING (device_id) GROUP BY 1, 2, 3)
+SELECT *, accuracy - first_value(accuracy) OVER (PARTITION BY ward_key, model ORDER BY week_start) AS change
+FROM a"""
+
+SILENT_DEVICES_SQL = f"""
+WITH {PAYLOAD_FIELDS_CTE},
+l AS (SELECT device_id, max(ingest_ts) AS last_message_at,
+             max(ingest_ts) FILTER (WHERE nf >= 3 AND ok2 AND ok3) AS last_reading_at
+      FROM g GROUP BY device_id)
+SELECT device_id, status, last_message_at, last_reading_at,
+       CAST(floor(epoch_us((SELECT max(ingest_ts) FROM lamp_payloads)) / 1e6 - epoch_us(last_reading_at) / 1e6)
+            AS BIGINT) AS silent_s
+FROM lamp_devices LEFT JOIN l USING (device_id)"""
+
+CAPTURE_SESSION_SUMMARY_SQL = f"""
+WITH {PAYLOAD_FIELDS_CTE},
+m AS (SELECT DISTINCT ON (device_id, seq) *, nf >= 3 AND ok2 AND ok3 AS accepted
+      FROM g ORDER BY device_id, seq, ingest_ts, payload),
+t AS (SELECT device_id, accepted, coalesce(
+               CASE WHEN regexp_full_match(f1, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}} [0-9]{{1,2}}:[0-9]{{1,2}}:[0-9]{{1,2}}')
+                    THEN try_strptime(f1, '%Y-%m-%d %H:%M:%S') END,
+               date_trunc('second', ingest_ts)) AS sent FROM m),
+b AS (SELECT *, CASE WHEN sent - lag(sent) OVER (PARTITION BY device_id ORDER BY sent) <= INTERVAL 60 SECOND
+                     THEN 0 ELSE 1 END AS fresh FROM t),
+s AS (SELECT *, sum(fresh) OVER (PARTITION BY device_id ORDER BY sent) AS session FROM b)
+SELECT device_id, CAST(session AS INT) AS session, min(sent) AS started_at, max(sent) AS ended_at,
+       CAST(epoch(max(sent) - min(sent)) AS BIGINT) AS duration_s,
+       count(*) FILTER (WHERE accepted) AS n_readings, count(*) FILTER (WHERE NOT accepted) AS n_rejected,
+       100.0 * count(*) FILTER (WHERE NOT accepted) / count(*) AS pct_rejected
+FROM s GROUP BY device_id, session"""

@@ -13,7 +13,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lampwatch.operators import analytics, cleaning, features, labeling, quality, splitting
+from lampwatch.operators import (analytics, cleaning, features, labeling, monitoring, quality,
+                                 splitting)
 
 
 def _store(df: DataFrame, out_dir: str, name: str) -> DataFrame:
@@ -86,3 +87,10 @@ def leakage_audit_job(assigned: DataFrame, out_dir: str) -> DataFrame:
     test = assigned.filter(F.col("split") == "test")
     _store(splitting.remove_leaked_rows(test, train, AUDIT_COLUMNS), out_dir, "test_clean")
     return _store(splitting.split_leakage_audit(train, test, AUDIT_COLUMNS), out_dir, "audit")
+
+
+def outcome_job(log: DataFrame, out_dir: str) -> DataFrame:
+    """Store every forecast with its outcome, and the share correct per model."""
+    outcomes = _store(monitoring.forecast_outcomes(log), out_dir, "outcomes")
+    _store(monitoring.forecast_hit_rates(outcomes), out_dir, "report_hit_rates")
+    return outcomes

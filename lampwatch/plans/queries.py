@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lampwatch.operators import (analytics, cleaning, evaluation, features, ingest, labeling,
-                                 predictions, quality, registry, splitting)
+                                 monitoring, predictions, quality, registry, splitting)
 from lampwatch.plans import jobs
 from lampwatch.session import new_work_dir
 from lampwatch.sources import tables
@@ -218,6 +218,11 @@ def future_class_target(spark: SparkSession, folder: str) -> DataFrame:
     return features.future_class_target(cleaned(spark, folder))
 
 
+def select_features(spark: SparkSession, folder: str) -> DataFrame:
+    """The noise-free feature table reduced to its numeric features and the class."""
+    return labeling.select_features(features.build_features(cleaned(spark, folder), noise=False))
+
+
 def inject_noise(spark: SparkSession, folder: str) -> DataFrame:
     return features.inject_noise(cleaned(spark, folder), flag="noised").select(
         "device_id", "seq", "light_intensity", "noised")
@@ -362,7 +367,8 @@ def outcome_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def auc_ovr(spark: SparkSession, folder: str) -> DataFrame:
-    return evaluation.auc_ovr(_scored(spark, folder))
+    log = tables.prediction_log(spark, folder)
+    return evaluation.auc_ovr(predictions.scored_rows(log, extra=("probabilities",)))
 
 
 def classification_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -387,6 +393,31 @@ def attach_model_metrics(spark: SparkSession, folder: str) -> DataFrame:
                                          tables.training_runs(spark, folder))
 
 
+# ---------------------------------------------------------------- monitoring
+
+def forecast_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """The outcome job: stored forecasts with what came, and hit rates per model."""
+    return jobs.outcome_job(tables.prediction_log(spark, folder), new_work_dir(spark, "outcomes"))
+
+
+def forecast_calibration(spark: SparkSession, folder: str) -> DataFrame:
+    log = tables.prediction_log(spark, folder)
+    return monitoring.forecast_calibration(monitoring.forecast_outcomes(log), log)
+
+
+def model_drift_by_ward(spark: SparkSession, folder: str) -> DataFrame:
+    return monitoring.model_drift_by_ward(tables.prediction_log(spark, folder),
+                                          tables.devices(spark, folder))
+
+
+def silent_devices(spark: SparkSession, folder: str) -> DataFrame:
+    return monitoring.silent_devices(tables.devices(spark, folder), tables.payloads(spark, folder))
+
+
+def capture_session_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return monitoring.capture_sessions(tables.payloads(spark, folder))
+
+
 # ---------------------------------------------------------------- model registry
 
 def model_leaderboard(spark: SparkSession, folder: str) -> DataFrame:

@@ -41,7 +41,7 @@ def _rows(df: pd.DataFrame, cols):
     out = []
     for rec in df[cols].itertuples(index=False, name=None):
         out.append(tuple(_cell(v) if not (isinstance(v, float) and pd.isna(v)) else None for v in rec))
-    return sorted(out, key=repr)
+    return sorted(out, key=lambda row: repr([round(v, 6) + 0.0 if isinstance(v, float) else v for v in row]))
 
 
 def _close(a, b):
