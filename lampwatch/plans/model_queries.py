@@ -2,8 +2,8 @@
 
 Jobs that store results write into a fresh folder under the session's
 ``spark.checkpoint.dir`` and return the stored table, which also cuts the
-lineage.  Scoring queries reuse a forecast bundle stored for the same data
-folder under ``<checkpoint dir>/bundles/``.
+lineage.  Forecast training and scoring share one lasting home per data folder
+under ``<checkpoint dir>/models/``.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lampwatch.operators import features as FE, ingest, knn, models, scoring, splitting
+from lampwatch.plans import model_home
 from lampwatch.plans import queries as Q
 from lampwatch.plans import training as TR
 from lampwatch.session import checkpoint_root, new_work_dir
@@ -27,17 +28,21 @@ def _forecast_split(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _forecast_data(spark: SparkSession, folder: str, purpose: str) -> TR.ForecastData:
-    return TR.prepare_forecast(Q.cleaned(spark, folder), new_work_dir(spark, purpose))
+    return TR.prepare_forecast(Q.cleaned(spark, folder), new_work_dir(spark, purpose),
+                               split_incomplete=True)
 
 
-def bundle_dir(spark: SparkSession, folder: str) -> str:
-    """Where the forecast bundle of a data folder is kept for reuse."""
-    digest = hashlib.sha1(os.path.abspath(folder).encode()).hexdigest()[:16]
-    return os.path.join(checkpoint_root(spark), "bundles", digest)
+def _folder_id(folder: str) -> str:
+    return hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:16]
+
+
+def home_dir(spark: SparkSession, folder: str) -> str:
+    """Where the forecast models and the registry of a data folder are kept."""
+    return os.path.join(checkpoint_root(spark), "models", _folder_id(folder))
 
 
 def forecast_bundle(spark: SparkSession, folder: str) -> TR.Bundle:
-    return TR.forecast_bundle(Q.cleaned(spark, folder), bundle_dir(spark, folder))
+    return model_home.serving_bundle(tables.readings(spark, folder), home_dir(spark, folder))
 
 
 def index_labels(spark: SparkSession, folder: str) -> DataFrame:
@@ -109,8 +114,23 @@ def cross_validate(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def train_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    """The forecast training job; returns its metrics table."""
-    return TR.train_forecast(Q.cleaned(spark, folder), new_work_dir(spark, "train-forecast"))
+    """The forecast training job; registers the run and returns its metrics table."""
+    run = model_home.retrain(tables.readings(spark, folder), tables.training_runs(spark, folder),
+                             home_dir(spark, folder))
+    return spark.read.parquet(os.path.join(run, "metrics"))
+
+
+def retrain_and_register(spark: SparkSession, folder: str) -> DataFrame:
+    """The retraining job; returns the whole registry, the new run marked as serving."""
+    start, home = tables.training_runs(spark, folder), home_dir(spark, folder)
+    model_home.retrain(tables.readings(spark, folder), start, home)
+    return model_home.registry(spark, home, start)
+
+
+def knn_forecast_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per forecast test row, the class probabilities of the three models side by side."""
+    data = _forecast_data(spark, folder, "forecast-scores")
+    return TR.scores_side_by_side(data, TR.fit_forecast_bundle(data))
 
 
 def train_current_class(spark: SparkSession, folder: str) -> DataFrame:
@@ -148,8 +168,12 @@ def score_scenarios(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_readings_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the cleaned readings as headed CSV (moving an earlier export aside) and read back."""
-    target = os.path.join(new_work_dir(spark, "export"), "readings_csv")
+    """Write the cleaned readings as headed CSV and read them back.
+
+    The export of a data folder always has the same place; an earlier one is
+    moved aside.
+    """
+    target = os.path.join(checkpoint_root(spark), "exports", _folder_id(folder), "readings_csv")
     files.write_csv(Q.cleaned(spark, folder), target)
     schema = ("device_id bigint, seq bigint, timestamp string, light_intensity double, "
               "voltage double, class string")

@@ -70,12 +70,12 @@ class Bundle:
             os.path.join(path, "scaler"))
         spark.createDataFrame(list(enumerate(self.classes)), "code int, label string") \
             .coalesce(1).write.mode("overwrite").parquet(os.path.join(path, "labels"))
+        if self.metrics is not None:
+            self.metrics.coalesce(1).write.mode("overwrite").parquet(os.path.join(path, "metrics"))
         meta = {"features": self.features, "knn_k": self.knn_k, "knn_weights": self.knn_weights,
                 "knn_name": self.knn_name}
         spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1) \
-            .write.mode("overwrite").text(os.path.join(path, "meta"))
-        if self.metrics is not None:
-            self.metrics.coalesce(1).write.mode("overwrite").parquet(os.path.join(path, "metrics"))
+            .write.mode("overwrite").text(os.path.join(path, "meta"))  # last: the bundle is whole
 
     @staticmethod
     def load(spark: SparkSession, path: str) -> "Bundle":
@@ -228,18 +228,23 @@ class ForecastData:
         return self.scaled.filter(F.col("split") == "train")
 
 
-def prepare_forecast(cleaned: DataFrame, out_dir: str, horizon: int = 3, seed: int = 42
-                     ) -> ForecastData:
+def prepare_forecast(cleaned: DataFrame, out_dir: str, horizon: int = 3, seed: int = 42,
+                     split_incomplete: bool = False) -> ForecastData:
     """Build (or reuse) the stored forecast table, its split and folds, and scale it.
 
-    Rows with a missing feature are dropped before the split; labels are coded and features scaled on train only.
+    Rows with a missing feature are dropped before the split.  With
+    ``split_incomplete`` they are dropped after it, so the sides are those of a
+    split of the whole forecast table.  Labels are coded and features scaled on
+    train only.
     """
     spark = cleaned.sparkSession
     feats = list(FE.FORECAST_FEATURES)
     with _phase("forecast table"):
         forecast = load_or_build(spark, os.path.join(out_dir, "forecast"),
                                  lambda: FE.future_class_target(cleaned, horizon))
-    rows = _present(forecast.withColumnRenamed("next_period_class", "target"), feats)
+    rows = forecast.withColumnRenamed("next_period_class", "target")
+    if not split_incomplete:
+        rows = _present(rows, feats)
     with _phase("split and folds"):
         split = load_or_build(spark, os.path.join(out_dir, "split"),
                               lambda: splitting.three_way_split(rows, "target", seed))
@@ -250,6 +255,7 @@ def prepare_forecast(cleaned: DataFrame, out_dir: str, horizon: int = 3, seed: i
     train = split.filter(F.col("split") == "train")
     classes = [r.label for r in models.index_labels(train, "target").orderBy("code").collect()]
     scaler = models.Scaler.fit(train, feats)
+    split, train = _present(split, feats), _present(train, feats)
     scaled = scaler.transform(split).cache()
     return ForecastData(split, folds, scaled, train, classes, scaler, feats)
 
@@ -264,29 +270,41 @@ def fit_forecast_bundle(data: ForecastData) -> Bundle:
                   "distance", KNN_FORECAST)
 
 
+def scores_side_by_side(data: ForecastData, bundle: Bundle) -> DataFrame:
+    """Per test row its class and one map of class probabilities per model."""
+    test = data.scaled.filter(F.col("split") == "test")
+    preds = _predict_all(test, data.train_scaled, data.classes, data.features, bundle.tree,
+                         bundle.logistic, bundle.knn_k, bundle.knn_weights, bundle.knn_name)
+    columns = {"knn": KNN_FORECAST, "decision_tree": TREE, "logistic_regression": LOGISTIC}
+    return preds.groupBy(*KEYS, "actual").agg(
+        *[F.first(F.when(F.col("model") == name, F.col("probabilities")), ignorenulls=True)
+          .alias(column) for column, name in columns.items()])
+
+
 def forecast_bundle(cleaned: DataFrame, out_dir: str) -> Bundle:
     """The stored forecast bundle under ``out_dir/bundle``, fitted and stored if absent."""
     spark = cleaned.sparkSession
     path = os.path.join(out_dir, "bundle")
-    if path_exists(spark, os.path.join(path, "meta")):
+    if path_exists(spark, os.path.join(path, "meta", "_SUCCESS")):
         return Bundle.load(spark, path)
-    bundle = fit_forecast_bundle(prepare_forecast(cleaned, out_dir))
-    bundle.save(path)
+    data = prepare_forecast(cleaned, out_dir)
+    fit_forecast_bundle(data).save(path)
+    data.scaled.unpersist()
     return Bundle.load(spark, path)
 
 
 def train_forecast(cleaned: DataFrame, out_dir: str, horizon: int = 3, seed: int = 42,
-                   registry_path: str | None = None) -> DataFrame:
+                   table_dir: str | None = None, run_id: int | None = None) -> DataFrame:
     """Fit and evaluate the three forecast classifiers; store the bundle and reports.
 
-    Writes under ``out_dir``: ``forecast`` (the cached forecast table, reused
-    when present), ``split``, ``folds``, ``bundle/``, ``metrics``,
-    ``reports``, ``confusion``, ``importances``, and appends one row per
-    model to ``registry_path`` (default ``out_dir/registry``).  Returns the
-    stored metrics table.
+    ``table_dir`` (default ``out_dir``) holds the forecast table, its split and
+    folds, which are reused when present.  Writes under ``out_dir``:
+    ``bundle/``, ``metrics``, ``reports``, ``confusion``, ``importances`` and,
+    last of all, ``registry`` with one row per model.  Returns the stored
+    metrics table.
     """
     spark = cleaned.sparkSession
-    data = prepare_forecast(cleaned, out_dir, horizon, seed)
+    data = prepare_forecast(cleaned, table_dir or out_dir, horizon, seed)
     bundle = fit_forecast_bundle(data)
     feats, classes = data.features, data.classes
     train_s = data.train_scaled
@@ -328,8 +346,8 @@ def train_forecast(cleaned: DataFrame, out_dir: str, horizon: int = 3, seed: int
             "overwrite").parquet(os.path.join(out_dir, "importances"))
         bundle.metrics = metrics
         bundle.save(os.path.join(out_dir, "bundle"))
-        _append_registry(spark, metrics, "forecast", "fleet", data.train, data.split, imp,
-                         registry_path or os.path.join(out_dir, "registry"))
+        _write_registry_rows(spark, metrics, "forecast", "fleet", data.train, data.split, imp,
+                         os.path.join(out_dir, "registry"), run_id or int(time.time() * 1000))
     data.scaled.unpersist()
     preds.unpersist()
     cm.unpersist()
@@ -352,13 +370,13 @@ def _params() -> F.Column:
     return expr
 
 
-def _append_registry(spark: SparkSession, metrics: DataFrame, task: str, scope: str,
-                     train: DataFrame, split: DataFrame, importances, path: str) -> None:
+def _write_registry_rows(spark: SparkSession, metrics: DataFrame, task: str, scope: str,
+                     train: DataFrame, split: DataFrame, importances, path: str,
+                     run_id: int) -> None:
     n_train = train.count()
     n_test = split.filter(F.col("split") == "test").count()
     imp_map = F.create_map(*[x for f, v in importances for x in (F.lit(f), F.lit(v))])
-    run_id = F.lit(int(time.time() * 1000))
-    (metrics.select(run_id.alias("run_id"), F.lit(task).alias("task"), F.lit(scope).alias("scope"),
+    (metrics.select(F.lit(run_id).cast("long").alias("run_id"), F.lit(task).alias("task"), F.lit(scope).alias("scope"),
                     F.current_timestamp().cast("timestamp_ntz").alias("trained_at"), "model",
                     "accuracy", "precision", "recall", "f1", "auc_roc", "tp", "tn", "fp", "fn",
                     "validation_acc", "crossval_mean", "crossval_std",
@@ -366,7 +384,7 @@ def _append_registry(spark: SparkSession, metrics: DataFrame, task: str, scope:
                     F.lit(n_test).cast("int").alias("n_test"),
                     _params().alias("params"),
                     F.when(F.col("model") == TREE, imp_map).alias("feature_importances"))
-     .write.mode("append").parquet(path))
+     .write.mode("overwrite").parquet(path))
 
 
 def train_current_class(feature_table: DataFrame, out_dir: str, seed: int = 42) -> DataFrame:

@@ -26,6 +26,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def finished_tables(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders matching a path pattern that Spark wrote to their end, by name."""
+    fs, marks = _hadoop_fs(spark, os.path.join(pattern, "_SUCCESS"))
+    return sorted(str(found.getPath().getParent()) for found in fs.globStatus(marks) or [])
+
+
 def move_aside(spark: SparkSession, path: str) -> str | None:
     """Rename an existing folder to ``<path>.<epoch seconds>``; never delete it.
 

@@ -12,7 +12,7 @@ from lampwatch.plans.training import Bundle
 from lampwatch.streaming import jobs
 
 
-def test_bundle_scores_obey_laws_and_reload(spark, small):
+def test_bundle_scores_obey_laws_and_reload(spark, small, tmp_path):
     bundle = model_queries.forecast_bundle(spark, small)
     scored = model_queries.score_models(spark, small).cache()
     models = {r.model for r in scored.select("model").distinct().collect()}
@@ -24,8 +24,8 @@ def test_bundle_scores_obey_laws_and_reload(spark, small):
     assert laws.filter(F.abs(F.col("gap")) > 1e-9).count() == 0
     per_reading = scored.groupBy("device_id", "seq").count()
     assert per_reading.filter("count != 3").count() == 0
-    path = os.path.join(model_queries.bundle_dir(spark, small), "bundle")
-    again = Bundle.load(spark, path)
+    bundle.save(str(tmp_path / "copy"))
+    again = Bundle.load(spark, str(tmp_path / "copy"))
     rows = model_queries.live_readings(spark, small)
     from lampwatch.operators import scoring
     feats = scoring.serving_features(rows)
