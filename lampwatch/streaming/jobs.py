@@ -77,6 +77,35 @@ def accept_deliveries(batch: DataFrame, batch_id: int, store: str) -> DataFrame:
     return accepted.select(*READING_SCHEMA.fieldNames())
 
 
+MESSAGE_SCHEMA = T.StructType([*KEY_SCHEMA.fields, T.StructField("ingest_ts", T.TimestampNTZType()),
+                               T.StructField("topic", T.StringType()),
+                               T.StructField("payload", T.StringType())])
+
+
+def revise_messages(batch: DataFrame, batch_id: int, store: str) -> DataFrame:
+    """Messages of a payload micro-batch that are new or older than the stored delivery.
+
+    Whatever the order of arrival, the last version of a message in
+    ``store/messages`` is its earliest delivery.
+    """
+    spark = batch.sparkSession
+    table = os.path.join(store, "messages")
+    first = ingest.dedupe_deliveries(batch).drop("deliveries")
+    delivery = lambda: F.struct("ingest_ts", "payload", "topic")
+    seen = (C.read_table(spark, table, MESSAGE_SCHEMA, before=batch_id)
+            .groupBy(*KEYS).agg(F.min(delivery()).alias("_seen")))
+    earlier = F.col("_seen").isNull() | (delivery() < F.col("_seen"))
+    C.write_batch(first.join(seen, KEYS, "left").filter(earlier)
+                  .select(*MESSAGE_SCHEMA.fieldNames()), table, batch_id)
+    return C.read_batch(spark, table, batch_id)
+
+
+def _read_messages(messages: DataFrame) -> DataFrame:
+    """The accepted ones of some messages as readings with lamp status."""
+    accepted = ingest.parse_event_time(ingest.parse_payloads(messages))
+    return ingest.with_lamp_status(accepted).select(*CAPTURE_SCHEMA.fieldNames())
+
+
 def _payload_stream(spark: SparkSession, feed: str) -> DataFrame:
     return C.stream_of(spark, os.path.join(feed, "part-*"), tables.PAYLOADS_SCHEMA)
 
@@ -105,35 +134,50 @@ CAPTURE_SCHEMA = T.StructType([*READING_SCHEMA.fields, T.StructField("lamp_statu
 
 
 def capture_batch(batch: DataFrame, batch_id: int, store: str, devices: DataFrame) -> None:
-    """Append the first ``capture_target`` accepted readings of each device.
+    """Keep the first ``capture_target`` accepted readings of each device.
 
-    The kept rows of a device are at most its target; a device that is full
-    gets nothing more written unless a late message with a smaller ``seq``
-    takes a place, in which case the device's kept set is written again as a
-    new version.
+    A device whose kept readings change gets them written again as a new
+    version: when a late message has a smaller ``seq``, or an earlier delivery
+    replaces the one read before.  Should that delivery be unreadable, the
+    device's readings are picked again from all its messages.  Such a version
+    has one row without ``seq``, so that it counts even with no readings.
     """
     spark = batch.sparkSession
-    new = accept_deliveries(batch, batch_id, store).cache()
+    messages = revise_messages(batch, batch_id, store)
+    rejected = ingest.rejected_payloads(messages)
+    C.write_batch(rejected, os.path.join(store, "quarantine"), batch_id)
     kept_table = os.path.join(store, "readings")
-    kept_all = C.read_table(spark, kept_table, CAPTURE_SCHEMA, before=batch_id)
-    old = C.latest_versions(C.rows_for(kept_all, new, ["device_id"]), ["device_id"]).drop(C.BATCH)
+    kept = C.read_table(spark, kept_table, CAPTURE_SCHEMA, before=batch_id)
+    old = (C.latest_versions(C.rows_for(kept, messages, ["device_id"]), ["device_id"])
+           .drop(C.BATCH).filter(F.col("seq").isNotNull()))
+    reopened = old.join(rejected.select(*KEYS), KEYS, "left_semi").select("device_id").distinct()
+    stored = C.read_table(spark, os.path.join(store, "messages"), MESSAGE_SCHEMA,
+                          before=batch_id + 1)
+    again = C.latest_versions(C.rows_for(stored, reopened, ["device_id"]), KEYS).drop(C.BATCH)
+    new = F.lit(True).alias("_new")
+    candidates = (old.join(messages.select(*KEYS), KEYS, "left_anti")
+                  .withColumn("_new", F.lit(False))
+                  .unionByName(_read_messages(messages).select("*", new))
+                  .join(reopened, "device_id", "left_anti")
+                  .unionByName(_read_messages(again).select("*", new)))
     targets = ingest.capture_targets(devices)
-    both = (old.withColumn("_new", F.lit(False))
-            .unionByName(ingest.with_lamp_status(new).withColumn("_new", F.lit(True))))
-    ranked = (both.join(targets, "device_id", "left")
-              .withColumn("target", F.coalesce("target", F.lit(ingest.DEFAULT_CAPTURE_TARGET)))
-              .withColumn("_rank", F.row_number().over(
-                  Window.partitionBy("device_id").orderBy("seq")))
-              .filter(F.col("_rank") <= F.col("target")))
-    changed = ranked.filter(F.col("_new")).select("device_id").distinct()
-    C.write_batch(ranked.join(changed, "device_id", "left_semi").select(*CAPTURE_SCHEMA.fieldNames()),
-                  kept_table, batch_id)
-    new.unpersist()
+    most = max(targets.agg(F.max("target")).first()[0] or 0, ingest.DEFAULT_CAPTURE_TARGET)
+    first = (candidates.join(targets, "device_id", "left")
+             .withColumn("target", F.coalesce("target", F.lit(ingest.DEFAULT_CAPTURE_TARGET)))
+             .withColumn("_rank", F.row_number().over(
+                 Window.partitionBy("device_id").orderBy("seq")))
+             # The fixed bound lets Spark cut a busy device's rows before the shuffle.
+             .filter((F.col("_rank") <= most) & (F.col("_rank") <= F.col("target")))
+             .withColumn("_changed", F.max("_new").over(Window.partitionBy("device_id")))
+             .filter("_changed").select(*CAPTURE_SCHEMA.fieldNames()))
+    markers = reopened.select(
+        "device_id", *[F.lit(None).cast(f.dataType).alias(f.name) for f in CAPTURE_SCHEMA.fields[1:]])
+    C.write_batch(first.unionByName(markers), kept_table, batch_id)
 
 
 def captured_readings(spark: SparkSession, store: str) -> DataFrame:
     table = C.read_table(spark, os.path.join(store, "readings"), CAPTURE_SCHEMA)
-    return C.latest_versions(table, ["device_id"]).drop(C.BATCH)
+    return C.latest_versions(table, ["device_id"]).drop(C.BATCH).filter(F.col("seq").isNotNull())
 
 
 def run_capture(spark: SparkSession, feed: str, store: str, devices: DataFrame) -> None:
