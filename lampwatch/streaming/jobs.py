@@ -100,17 +100,17 @@ def revise_messages(batch: DataFrame, batch_id: int, store: str) -> DataFrame:
     return C.read_batch(spark, table, batch_id)
 
 
-def _read_messages(messages: DataFrame) -> DataFrame:
+def read_messages(messages: DataFrame) -> DataFrame:
     """The accepted ones of some messages as readings with lamp status."""
     accepted = ingest.parse_event_time(ingest.parse_payloads(messages))
     return ingest.with_lamp_status(accepted).select(*CAPTURE_SCHEMA.fieldNames())
 
 
-def _payload_stream(spark: SparkSession, feed: str) -> DataFrame:
+def payload_stream(spark: SparkSession, feed: str) -> DataFrame:
     return C.stream_of(spark, os.path.join(feed, "part-*"), tables.PAYLOADS_SCHEMA)
 
 
-def _replay(spark: SparkSession, source: DataFrame, time_col: str, purpose: str,
+def replay(spark: SparkSession, source: DataFrame, time_col: str, purpose: str,
             run_one) -> str:
     """Replay ``source`` as a feed, one slice a micro-batch, with a restart after each."""
     work = new_work_dir(spark, purpose)
@@ -157,9 +157,9 @@ def capture_batch(batch: DataFrame, batch_id: int, store: str, devices: DataFram
     new = F.lit(True).alias("_new")
     candidates = (old.join(messages.select(*KEYS), KEYS, "left_anti")
                   .withColumn("_new", F.lit(False))
-                  .unionByName(_read_messages(messages).select("*", new))
+                  .unionByName(read_messages(messages).select("*", new))
                   .join(reopened, "device_id", "left_anti")
-                  .unionByName(_read_messages(again).select("*", new)))
+                  .unionByName(read_messages(again).select("*", new)))
     targets = ingest.capture_targets(devices)
     most = max(targets.agg(F.max("target")).first()[0] or 0, ingest.DEFAULT_CAPTURE_TARGET)
     first = (candidates.join(targets, "device_id", "left")
@@ -182,14 +182,14 @@ def captured_readings(spark: SparkSession, store: str) -> DataFrame:
 
 def run_capture(spark: SparkSession, feed: str, store: str, devices: DataFrame) -> None:
     """The collector job over a payload feed folder."""
-    C.run_to_end(_payload_stream(spark, feed), os.path.join(store, "checkpoint"),
+    C.run_to_end(payload_stream(spark, feed), os.path.join(store, "checkpoint"),
                  lambda b, i: capture_batch(b, i, store, devices))
 
 
 def capture_readings_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Collector: payload feed in, first target readings per device out."""
     devices = tables.devices(spark, folder)
-    work = _replay(spark, tables.payloads(spark, folder), "ingest_ts", "capture",
+    work = replay(spark, tables.payloads(spark, folder), "ingest_ts", "capture",
                    lambda feed, w: run_capture(spark, feed, w, devices))
     return captured_readings(spark, work)
 
@@ -277,7 +277,7 @@ def clean_readings_stream(spark: SparkSession, folder: str) -> DataFrame:
         stream = C.stream_of(spark, os.path.join(feed, "part-*"), tables.READINGS_SCHEMA)
         C.run_to_end(stream, os.path.join(work, "checkpoint"),
                      lambda b, i: clean_batch(b, i, work))
-    work = _replay(spark, tables.readings(spark, folder), "ingest_ts", "clean-stream", run)
+    work = replay(spark, tables.readings(spark, folder), "ingest_ts", "clean-stream", run)
     return cleaned_stream_table(spark, work)
 
 
@@ -329,8 +329,8 @@ def stream_features(spark: SparkSession, folder: str) -> DataFrame:
         def on_batch(b: DataFrame, i: int) -> None:
             features_batch(accept_deliveries(b, i, store), i, store)
         return on_batch
-    work = _replay(spark, tables.payloads(spark, folder), "ingest_ts", "stream-features",
-                   lambda feed, w: C.run_to_end(_payload_stream(spark, feed),
+    work = replay(spark, tables.payloads(spark, folder), "ingest_ts", "stream-features",
+                   lambda feed, w: C.run_to_end(payload_stream(spark, feed),
                                                 os.path.join(w, "checkpoint"), handler(w)))
     return stream_history(spark, work)
 
@@ -363,8 +363,8 @@ def _recent_job(spark: SparkSession, folder: str, n: int, purpose: str) -> str:
         def on_batch(b: DataFrame, i: int) -> None:
             recent_batch(accept_deliveries(b, i, store), i, store, n)
         return on_batch
-    return _replay(spark, tables.payloads(spark, folder), "ingest_ts", purpose,
-                   lambda feed, w: C.run_to_end(_payload_stream(spark, feed),
+    return replay(spark, tables.payloads(spark, folder), "ingest_ts", purpose,
+                   lambda feed, w: C.run_to_end(payload_stream(spark, feed),
                                                 os.path.join(w, "checkpoint"), handler(w)))
 
 
@@ -431,8 +431,8 @@ def serve_predictions_stream(spark: SparkSession, folder: str) -> DataFrame:
 
     def handler(store):
         return lambda b, i: serve_batch(b, i, store, bundle)
-    work = _replay(spark, tables.payloads(spark, folder), "ingest_ts", "serve",
-                   lambda feed, w: C.run_to_end(_payload_stream(spark, feed),
+    work = replay(spark, tables.payloads(spark, folder), "ingest_ts", "serve",
+                   lambda feed, w: C.run_to_end(payload_stream(spark, feed),
                                                 os.path.join(w, "checkpoint"), handler(w)))
     return C.read_table(spark, os.path.join(work, "predictions"), PREDICTION_SCHEMA).drop(C.BATCH)
 
@@ -494,7 +494,7 @@ def prediction_log_stream(spark: SparkSession, folder: str) -> DataFrame:
         C.run_to_end(stream, os.path.join(work, "checkpoint"),
                      lambda b, i: prediction_log_batch(b, i, work))
     log = tables.prediction_log(spark, folder)
-    work = _replay(spark, log, "logged_at", "prediction-log", run)
+    work = replay(spark, log, "logged_at", "prediction-log", run)
     held = C.read_table(spark, os.path.join(work, "held"), HELD_SCHEMA)
     return C.latest_versions(held, ["device_id"]).select(
         "device_id", "position", "seq", "timestamp", "model", "prediction", "confidence",

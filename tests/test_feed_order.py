@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lampwatch.operators import ingest
 from lampwatch.sources import tables
-from lampwatch.streaming import jobs
+from lampwatch.streaming import jobs, ward_windows
 
 NOON = dt.datetime(2026, 3, 2, 12)
 
@@ -50,3 +50,28 @@ def test_an_earlier_unreadable_delivery_makes_room(spark, tmp_path):
                     part((2, 10, "{x;7;0}"), (3, 1, "{x;8;0}")), part((2, 1, "abc"), (3, 0, "abc"))],
             str(tmp_path), run)
     assert found == [[(1, 1.0), (2, 2.0)], [(2, 2.0), (3, 3.0)], [(2, 2.0), (3, 8.0)], []]
+
+
+def test_ward_windows_count_late_and_replaced_readings(spark, small, tmp_path):
+    """The feed comes in random order, and each message's later deliveries may come first."""
+    feed, devices = tables.payloads(spark, small), tables.devices(spark, small)
+    moved = feed.limit(1).select("device_id", "seq", (F.col("ingest_ts") - F.expr("INTERVAL 9 DAYS")).alias("ingest_ts"),
+                                 "topic", F.lit("{2026-01-01 00:15:00;50;220}").alias("payload")).cache()
+    part = F.pmod(F.xxhash64("payload", "ingest_ts", "seq"), F.lit(2))
+    _replay(spark, [feed.filter(part == 1), feed.filter(part == 0), moved], str(tmp_path),
+            lambda f, store: ward_windows.run_windows(spark, f, store))
+    got = ward_windows.ward_windows(spark, str(tmp_path / "store"), devices)
+    ward = F.lower(F.trim("ward"))
+    want = (ingest.live_readings(feed.unionByName(moved)).join(devices, "device_id", "left")
+            .groupBy(F.when(ward != "", ward).otherwise("unknown").alias("ward_key"),
+                     F.date_trunc("hour", "timestamp").cast("timestamp_ntz").alias("hour"),
+                     F.floor(F.minute("timestamp") / 15).alias("quarter"))
+            .agg(F.count("*").alias("n"), F.countDistinct("device_id").alias("devices"),
+                 F.avg("light_intensity").alias("mean"), (100 * F.avg(F.coalesce(F.col("voltage") > 0, F.lit(False)).cast("int"))).alias("on")))
+    expected = {(r.ward_key, r.hour + dt.timedelta(minutes=15 * r.quarter)): (r.n, r.devices, r["mean"], r["on"])
+                for r in want.collect()}
+    found = {(r.ward_key, r.window_start): (r.n, r.devices, r.mean_intensity, r.pct_on) for r in got.collect()}
+    assert found.keys() == expected.keys()
+    assert any(start == dt.datetime(2026, 1, 1, 0, 15) for _, start in found)
+    for key, row in found.items():
+        assert row == pytest.approx(expected[key], nan_ok=True)
