@@ -147,16 +147,22 @@ def build_features(cleaned: DataFrame, noise: bool = True, seed: int = 42,
 
 
 def future_class_target(cleaned: DataFrame, horizon: int = 3,
-                        chunk_rows: int = S.DEFAULT_CHUNK_ROWS) -> DataFrame:
+                        chunk_rows: int = S.DEFAULT_CHUNK_ROWS,
+                        with_times: bool = False) -> DataFrame:
     """The forecast table: nine features and the class ``horizon`` readings later.
 
     Built from the noise-free features; a device's last ``horizon`` rows have
-    no target and are dropped.
+    no target and are dropped.  ``with_times`` adds the row's own ``timestamp``
+    and ``class``, and ``target_timestamp``.
     """
-    feats = (cleaned.transform(calendar_features).transform(cyclical_hour)
-             .transform(lambda d: history_features(d, target="class", horizon=horizon,
+    later = F.struct("class", "timestamp")
+    feats = (cleaned.withColumn("_later", later).transform(calendar_features)
+             .transform(cyclical_hour)
+             .transform(lambda d: history_features(d, target="_later", horizon=horizon,
                                                    chunk_rows=chunk_rows))
              .transform(interaction_features))
-    return (feats.filter(F.col(f"next_{horizon}").isNotNull())
+    target = F.col(f"next_{horizon}")
+    times = ["timestamp", "class", target["timestamp"].alias("target_timestamp")]
+    return (feats.filter(target["class"].isNotNull())
             .select("device_id", "seq", *FORECAST_FEATURES,
-                    F.col(f"next_{horizon}").alias("next_period_class")))
+                    target["class"].alias("next_period_class"), *(times if with_times else [])))

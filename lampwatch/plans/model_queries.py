@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lampwatch.operators import features as FE, ingest, knn, models, scoring, splitting
-from lampwatch.plans import model_home
+from lampwatch.plans import backtest, model_home
 from lampwatch.plans import queries as Q
 from lampwatch.plans import training as TR
 from lampwatch.session import checkpoint_root, new_work_dir
@@ -127,6 +127,11 @@ def retrain_and_register(spark: SparkSession, folder: str) -> DataFrame:
     return model_home.registry(spark, home, start)
 
 
+def forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """The backtest job: weekly accuracy of models fitted on the weeks before."""
+    return backtest.forecast_backtest(Q.cleaned(spark, folder), new_work_dir(spark, "backtest"))
+
+
 def knn_forecast_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Per forecast test row, the class probabilities of the three models side by side."""
     data = _forecast_data(spark, folder, "forecast-scores")

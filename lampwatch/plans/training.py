@@ -97,10 +97,7 @@ class Bundle:
         ``rows`` hold the unscaled features; rows with a missing feature are
         skipped.  An infinite feature counts as ``FAR`` deviations from the mean.
         """
-        present = F.lit(True)
-        for c in self.features:
-            present = present & F.col(c).isNotNull() & ~F.isnan(F.col(c))
-        base = rows.filter(present)
+        base = present(rows, self.features)
         inputs = self.scaler.transform(base.select(*keys, *self.features)).withColumns(
             {c: F.when(F.abs(F.col(c)) == float("inf"), F.signum(c) * FAR).otherwise(F.col(c))
              for c in self.features})
@@ -120,14 +117,15 @@ class Bundle:
         return scored
 
 
-def _present(df: DataFrame, cols: list[str]) -> DataFrame:
+def present(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Rows without a missing value in ``cols``."""
     cond = F.lit(True)
     for c in cols:
         cond = cond & F.col(c).isNotNull() & ~F.isnan(F.col(c))
     return df.filter(cond)
 
 
-def _fit_all(train_scaled: DataFrame, classes: list[str], feats: list[str], tree_leaf: int,
+def fit_models(train_scaled: DataFrame, classes: list[str], feats: list[str], tree_leaf: int,
              lr_c: float, lr_iter: int, lr_family: str):
     data = models.assemble(models.with_label_index(train_scaled, "target", classes), feats)
     data = data.cache()
@@ -138,7 +136,7 @@ def _fit_all(train_scaled: DataFrame, classes: list[str], feats: list[str], tree
     return tree, logistic
 
 
-def _predict_all(rows: DataFrame, train_scaled: DataFrame, classes: list[str], feats: list[str],
+def predict_all(rows: DataFrame, train_scaled: DataFrame, classes: list[str], feats: list[str],
                  tree, logistic, k: int, weights: str, knn_name: str,
                  group: str | None = None, extra: tuple[str, ...] = ()) -> DataFrame:
     """(model, actual, predicted, probabilities, keys, extra) for scaled ``rows``."""
@@ -181,7 +179,7 @@ def cross_validate(folded: DataFrame, classes: list[str], feats: list[str], k_fo
     def one_fold(f: int) -> list[DataFrame]:
         fit_rows = folded.filter(F.col("fold") != f)
         held = folded.filter(F.col("fold") == f)
-        tree, logistic = _fit_all(fit_rows, classes, feats, tree_leaf, lr_c, lr_iter, lr_family)
+        tree, logistic = fit_models(fit_rows, classes, feats, tree_leaf, lr_c, lr_iter, lr_family)
         assembled = models.assemble(held, feats)
         out = []
         for name, model in ((TREE, tree), (LOGISTIC, logistic)):
@@ -196,7 +194,7 @@ def cross_validate(folded: DataFrame, classes: list[str], feats: list[str], k_fo
     others = F.filter(F.sequence(F.lit(0), F.lit(k_folds - 1)), lambda g: g != F.col("fold"))
     knn_train = folded.withColumn("grp", F.explode(others)).drop("fold")
     knn_queries = folded.withColumnRenamed("fold", "grp")
-    kv = _predict_all(knn_queries, knn_train, classes, feats, None, None, knn_k, knn_weights,
+    kv = predict_all(knn_queries, knn_train, classes, feats, None, None, knn_k, knn_weights,
                       knn_name, group="grp")
     accs.append(kv.select(F.col("grp").alias("fold"), "model", "actual", "predicted"))
     per_fold = accs[0]
@@ -244,7 +242,7 @@ def prepare_forecast(cleaned: DataFrame, out_dir: str, horizon: int = 3, seed: i
                                  lambda: FE.future_class_target(cleaned, horizon))
     rows = forecast.withColumnRenamed("next_period_class", "target")
     if not split_incomplete:
-        rows = _present(rows, feats)
+        rows = present(rows, feats)
     with _phase("split and folds"):
         split = load_or_build(spark, os.path.join(out_dir, "split"),
                               lambda: splitting.three_way_split(rows, "target", seed))
@@ -255,7 +253,7 @@ def prepare_forecast(cleaned: DataFrame, out_dir: str, horizon: int = 3, seed: i
     train = split.filter(F.col("split") == "train")
     classes = [r.label for r in models.index_labels(train, "target").orderBy("code").collect()]
     scaler = models.Scaler.fit(train, feats)
-    split, train = _present(split, feats), _present(train, feats)
+    split, train = present(split, feats), present(train, feats)
     scaled = scaler.transform(split).cache()
     return ForecastData(split, folds, scaled, train, classes, scaler, feats)
 
@@ -263,7 +261,7 @@ def prepare_forecast(cleaned: DataFrame, out_dir: str, horizon: int = 3, seed: i
 def fit_forecast_bundle(data: ForecastData) -> Bundle:
     """Fit the three forecast models on the scaled training rows."""
     with _phase("fit tree and logistic regression"):
-        tree, logistic = _fit_all(data.train_scaled, data.classes, data.features, 2, 0.1, 2000,
+        tree, logistic = fit_models(data.train_scaled, data.classes, data.features, 2, 0.1, 2000,
                                   "multinomial")
     knn_train = data.train_scaled.select(*KEYS, *data.features, F.col("target").alias("label"))
     return Bundle(data.features, data.classes, data.scaler, tree, logistic, knn_train, 7,
@@ -273,7 +271,7 @@ def fit_forecast_bundle(data: ForecastData) -> Bundle:
 def scores_side_by_side(data: ForecastData, bundle: Bundle) -> DataFrame:
     """Per test row its class and one map of class probabilities per model."""
     test = data.scaled.filter(F.col("split") == "test")
-    preds = _predict_all(test, data.train_scaled, data.classes, data.features, bundle.tree,
+    preds = predict_all(test, data.train_scaled, data.classes, data.features, bundle.tree,
                          bundle.logistic, bundle.knn_k, bundle.knn_weights, bundle.knn_name)
     columns = {"knn": KNN_FORECAST, "decision_tree": TREE, "logistic_regression": LOGISTIC}
     return preds.groupBy(*KEYS, "actual").agg(
@@ -310,7 +308,7 @@ def train_forecast(cleaned: DataFrame, out_dir: str, horizon: int = 3, seed: int
     train_s = data.train_scaled
     held = data.scaled.filter(F.col("split").isin("validation", "test"))
     with _phase("predict validation and test"):
-        preds = _predict_all(held, train_s, classes, feats, bundle.tree, bundle.logistic, 7,
+        preds = predict_all(held, train_s, classes, feats, bundle.tree, bundle.logistic, 7,
                              "distance", KNN_FORECAST, extra=("split",)).cache()
         preds.count()
     test = preds.filter(F.col("split") == "test")
@@ -396,7 +394,7 @@ def train_current_class(feature_table: DataFrame, out_dir: str, seed: int = 42)
     """
     spark = feature_table.sparkSession
     feats = list(FE.CURRENT_CLASS_FEATURES)
-    rows = _present(feature_table, feats).withColumnRenamed("class", "target")
+    rows = present(feature_table, feats).withColumnRenamed("class", "target")
     classes = [r.label for r in models.index_labels(rows, "target").orderBy("code").collect()]
     split = load_or_build(spark, os.path.join(out_dir, "split"),
                           lambda: splitting.stratified_assign(
@@ -406,8 +404,8 @@ def train_current_class(feature_table: DataFrame, out_dir: str, seed: int = 42)
     scaled = scaler.transform(split).cache()
     train_s = scaled.filter(F.col("split") == "train")
     test_s = scaled.filter(F.col("split") == "test")
-    tree, logistic = _fit_all(train_s, classes, feats, 1, 1.0, 1000, "auto")
-    preds = _predict_all(test_s, train_s, classes, feats, tree, logistic, 5, "uniform",
+    tree, logistic = fit_models(train_s, classes, feats, 1, 1.0, 1000, "auto")
+    preds = predict_all(test_s, train_s, classes, feats, tree, logistic, 5, "uniform",
                          KNN_CURRENT)
     acc = evaluation.accuracy(preds)
     n_train, n_test = train.count(), split.filter(F.col("split") == "test").count()
