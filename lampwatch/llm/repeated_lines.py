@@ -65,7 +65,8 @@ def _decide(batches: Iterator[pa.RecordBatch], min_documents: int) -> Iterator[p
         run = np.cumsum(head) - 1
         documents = np.add.reduceat(new.astype(np.int64), heads)
         at_edge = np.zeros(len(heads), bool)
-        at_edge[0], at_edge[-1] = first, ends_here
+        at_edge[0] |= first  # one run can be at both edges
+        at_edge[-1] |= ends_here
         first = False
         keeper = np.cumsum(new) == np.cumsum(new)[heads][run]
         passed = at_edge[run] | ((documents[run] >= min_documents) & ~keeper)

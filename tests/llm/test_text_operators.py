@@ -133,6 +133,22 @@ def test_repeated_lines(spark, documents, odd_rows, medium):
     assert repeated_lines.drop_repeated_lines(documents([])).count() == 0
 
 
+def test_frequent_lines_go_on_over_partitions(spark, documents):
+    """Two made-up lines next to each other in code order, each in many partitions, read row by row."""
+    lines = [f"made-up line {name} that is long enough to be compared" for name in "ab"]
+    rows = [(i, f"own {i}\n{lines[i % 2]}") for i in range(86)] + [(i, lines[0]) for i in range(100, 107)]
+    settings = {"spark.sql.execution.arrow.maxRecordsPerBatch": "1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        found = repeated_lines.drop_repeated_lines(documents(rows)).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert Counter((r.doc_id, r.text) for r in found) == Counter(zip([i for i, _ in rows], plain_lines(rows)))
+
+
 def test_mixture_targets(documents):
     """Sizes 100, 100 and 10 with weights 1, 2 and 3: the small source stops at three times its size."""
     text = lambda n: " ".join(["w"] * n)
