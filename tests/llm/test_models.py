@@ -61,6 +61,16 @@ def test_language_scores(spark, medium, documents, odd_rows):
     assert language_model.score_documents(documents([]), F.lit(True)).count() == 0
 
 
+def test_language_model_learns_from_whole_texts(documents):
+    """Made-up texts whose words follow each other in a fixed order only after 200 words of another kind."""
+    start, order = ["zu"] * 200, ["the", "cat", "sat", "on", "my", "red", "hat", "now"]
+    train = [(i, " ".join(start + order * 50)) for i in range(60)]
+    test = [(100, " ".join(order * 20)), (101, " ".join(order[::-1] * 20))]
+    found = {r.doc_id: r for r in language_model.score_documents(documents(train + test), F.col("doc_id") < 100).collect()}
+    assert math.isclose(found[100].base_score, found[101].base_score)
+    assert found[100].score > found[101].score + 20
+
+
 def test_url_rules(spark):
     """Made-up URLs for each rule, its subdomains, and forms without a host or path."""
     rules = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
