@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lampwatch.llm import (fingerprints, language_model, mixing, near_duplicates, quality_classifier, quality_rules,
-                           repeated_lines, subwords, url_filter)
+from lampwatch.llm import (fingerprints, language_model, lexical_search, license_scan, manifest, mixing, near_duplicates,
+                           quality_classifier, quality_rules, repeated_lines, subwords, url_filter)
 from lampwatch.sources.tables import read_table
 
 
@@ -72,3 +72,29 @@ def language_scores(spark: SparkSession, folder: str) -> DataFrame:
     held_out = quality_classifier.is_held_out(F.col("doc_id"), 7, 2)
     scored = language_model.score_documents(read_table(spark, folder, "documents"), ~held_out)
     return scored.select("doc_id", held_out.alias("held_out"), *[c for c in scored.columns if c != "doc_id"])
+
+
+def license_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The licenses that each document names, and where."""
+    return license_scan.scan_licenses(read_table(spark, folder, "documents"))
+
+
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Merkle proof of each document, checked against a copy in which some rows were changed.
+
+    The copy is a drill: in about one document of seven, chosen by a checksum of the id,
+    ``n_chars`` is one too high, and verification must find exactly these.
+    """
+    docs = read_table(spark, folder, "documents")
+    altered = F.crc32(F.col("doc_id").cast("string")) % 7 == 0
+    n_chars = F.col("n_chars") + altered.cast("long")
+    claimed = manifest.row_digest(*[n_chars if c == "n_chars" else F.col(c) for c in manifest.COLUMNS])
+    siblings = F.array_join(F.transform("steps", lambda s: F.concat(s["left"], s["right"])), "")
+    return manifest.dataset_manifest(docs, claimed).select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), "folded_root", "verified")
+
+
+def best_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that suit each benchmark item best by their shared terms."""
+    index = lexical_search.build_index(read_table(spark, folder, "documents"))
+    return lexical_search.search(index, read_table(spark, folder, "benchmark"), 10)
