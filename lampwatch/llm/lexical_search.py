@@ -184,6 +184,8 @@ def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.n
 def _search(batches: Iterator[pa.RecordBatch], items: list[int], query: np.ndarray, terms: np.ndarray,
             weights: np.ndarray, k: int) -> Iterator[pa.RecordBatch]:
     """The best documents of one partition of the index for each query; ``query`` ascends."""
+    if not items:
+        return
     ends = np.searchsorted(query, np.arange(len(items) + 1))
     best = [(np.zeros(0, np.int64), np.zeros(0, np.int64))] * len(items)
     for batch in batches:

@@ -5,6 +5,7 @@ import re
 from collections import Counter
 from hashlib import sha256
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -137,4 +138,7 @@ def test_search_odd_rows(spark, documents, odd_rows):
     assert Counter(map(tuple, found)) == plain_search(rows, asked, 4)
     empty = lexical_search.build_index(documents([]))
     assert lexical_search.search(empty, items).count() == 0
-    assert lexical_search.search(lexical_search.build_index(documents(rows)), items.limit(0)).count() == 0
+    index = lexical_search.build_index(documents(rows))
+    assert lexical_search.search(index, items.limit(0)).count() == 0
+    none = np.zeros(0, np.int64)
+    assert list(lexical_search._search(iter(index.strata.toArrow().to_batches()), [], none, none, none, 4)) == []
