@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,8 +22,6 @@ from lampwatch.llm.storage import stored
 from lampwatch.llm.words import chunks, split_words, text_bytes
 from lampwatch.session import new_work_dir
 
-#: A term is a run of letters, digits and characters beyond ASCII.
-TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 #: Terms that one row of the index covers, unless a single document has more.
 BLOCK_TERMS = 1 << 18
 #: Query terms that are sent to every task at once.  More are searched in turns.
@@ -30,7 +29,8 @@ QUERY_TERMS = 1 << 19
 #: Percentage of the length normalisation.
 LENGTH_SHARE = 75
 
-#: Every byte of a term, A-Z lower-cased, and a space for all others.
+#: A term is a run of letters, digits and characters beyond ASCII.  Here is every byte of
+#: one, with A-Z lower-cased, and a space for all other bytes.
 _TERM_BYTES = np.frombuffer(bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256)).lower(), np.uint8)
 
 INDEX = ("m long, doc_ids array<long>, terms array<long>, holders array<int>, first_runs array<int>, "
@@ -45,6 +45,14 @@ class SearchIndex:
     documents: int
 
 
+def _with_lengths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add ``n``, the number of terms, and leave out texts without any."""
+    for batch in chunks(batches):
+        data, offsets = text_bytes(batch.column("text"))
+        n = pa.array(split_words(_TERM_BYTES[data], offsets).counts, pa.int64())
+        yield batch.append_column("n", n).filter(pa.compute.greater(n, 0))
+
+
 def _count_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Text number, term code and frequency of every distinct term of each text."""
     data, offsets = text_bytes(texts)
@@ -108,7 +116,7 @@ def build_index(docs: DataFrame) -> SearchIndex:
     """
     folder = new_work_dir(docs.sparkSession, "search-index")
     texts = docs.select(docs["doc_id"].cast("long").alias("doc_id"), docs["text"].cast("string").alias("text"))
-    texts = texts.withColumn("n", F.regexp_count("text", F.lit(TERM)).cast("long")).filter("n > 0")
+    texts = texts.mapInArrow(_with_lengths, "doc_id long, text string, n long")
     lengths = stored(texts.groupBy("n").count(), folder, "lengths")
     documents, terms = lengths.agg(F.sum("count"), F.sum(F.col("n") * F.col("count"))).first()
     m = F.expr(f"{100 - LENGTH_SHARE} + (({LENGTH_SHARE} * n * {documents or 0}L) div {terms or 1}L)")
