@@ -40,12 +40,27 @@ def stream_of(spark: SparkSession, feed_glob: str, schema: T.StructType,
     return reader.parquet(feed_glob)
 
 
-def run_to_end(stream: DataFrame, checkpoint: str, handler: Callable[[DataFrame, int], None]
-               ) -> None:
-    """Process everything available now, batch by batch, then stop."""
-    query = (stream.writeStream.foreachBatch(handler)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    query.awaitTermination()
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def run_to_end(stream: DataFrame, checkpoint: str, handler: Callable[[DataFrame, int], None],
+               mode: str = "append") -> None:
+    """Process everything available now, batch by batch, then stop.
+
+    Keyed state lies in RocksDB, beyond the memory of the executors, unless the
+    session names another store.
+    """
+    conf = stream.sparkSession.conf
+    own = conf.get(STATE_STORE, None)
+    if mode == "update" and "HDFSBacked" in (own or "HDFSBacked"):
+        conf.set(STATE_STORE, ROCKS_DB)
+    try:
+        query = (stream.writeStream.foreachBatch(handler).outputMode(mode)
+                 .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+        query.awaitTermination()
+    finally:
+        conf.set(STATE_STORE, own) if own else conf.unset(STATE_STORE)
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
 
@@ -55,11 +70,6 @@ def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(os.path.join(table, f"{BATCH}={batch_id}"))
 
 
-def read_batch(spark: SparkSession, table: str, batch_id: int) -> DataFrame:
-    """The rows one micro-batch wrote to ``table``."""
-    return spark.read.parquet(os.path.join(table, f"{BATCH}={batch_id}"))
-
-
 def read_table(spark: SparkSession, table: str, schema: T.StructType,
                before: int | None = None) -> DataFrame:
     """All batches of a table (optionally only those before ``before``)."""
@@ -76,17 +86,6 @@ def latest_versions(df: DataFrame, keys: list[str]) -> DataFrame:
     return (df.join(last, keys).filter(F.col(BATCH) == F.col("_last")).drop("_last"))
 
 
-def live_rows(changes: DataFrame, keys: list[str], op: str = "op") -> DataFrame:
-    """Rows added and not removed later: the current content of a change table."""
-    added = changes.filter(F.col(op) == "+")
-    removed = changes.filter(F.col(op) == "-").groupBy(*keys).agg(F.max(BATCH).alias("_rm"))
-    added_last = added.groupBy(*keys).agg(F.max(BATCH).alias("_add"))
-    alive = added_last.join(removed, keys, "left").filter(
-        F.col("_rm").isNull() | (F.col("_add") > F.col("_rm"))).select(*keys, "_add")
-    return (added.join(alive, keys).filter(F.col(BATCH) == F.col("_add"))
-            .drop("_add", op))
-
-
 def rows_for(df: DataFrame, keys: DataFrame, on: list[str]) -> DataFrame:
     """Rows of ``df`` whose ``on`` values occur in ``keys`` (a semi join)."""
     return df.join(keys.select(*on).distinct(), on, "left_semi")

@@ -2,10 +2,12 @@
 
 Each job reads its feed as a file stream with a fixed schema (a Kafka topic
 in deployment), processes micro-batches with ``foreachBatch`` under a
-checkpoint, and keeps its state in Parquet tables under its work folder.
-State is per device and bounded where the result is bounded (kept capture
-rows, the last 100 or 20 readings, the held prediction list); the stored
-inputs of the feature stream grow with the feed like any table.
+checkpoint.  The earliest delivery of every message is keyed state of Spark's
+own; results per device (kept capture rows, the last 100 or 20 readings, the
+held prediction list) lie in the tables of :mod:`lampwatch.streaming.state`.
+A micro-batch reads the state of its own devices, however long the stream has
+run.  Only a reading that comes very late, or that a new delivery made
+unreadable, sends its device back to the stored messages.
 
 The per-batch logic reuses the batch operators, so a stream's final table is
 the batch result, however the feed is cut into micro-batches and across a
@@ -20,6 +22,7 @@ the second half and restart from the checkpoint, then return the final table.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -32,6 +35,7 @@ from lampwatch.operators import cleaning, features as FE, ingest, predictions, s
 from lampwatch.session import new_work_dir
 from lampwatch.sources import tables
 from lampwatch.streaming import common as C
+from lampwatch.streaming import state as ST
 
 KEYS = ["device_id", "seq"]
 SLICES = 4
@@ -53,51 +57,62 @@ HISTORY_SCHEMA = T.StructType([
     T.StructField("intensity_rolling_std", T.DoubleType()),
     T.StructField("voltage_change", T.IntegerType()),
     T.StructField("lamp_on_duration", T.IntegerType())])
+# As stored: the features with the values of their own reading.
+HISTORY_VALUES = T.StructType([*HISTORY_SCHEMA.fields[2:], T.StructField("light_intensity", T.DoubleType()),
+                               T.StructField("voltage", T.DoubleType())])
+HISTORY_TABLE = T.StructType([*KEY_SCHEMA.fields, *HISTORY_VALUES.fields])
 
 
 # ---------------------------------------------------------------- payload intake
 
-def accept_deliveries(batch: DataFrame, batch_id: int, store: str) -> DataFrame:
-    """New accepted live readings of a payload micro-batch.
+MESSAGE_SCHEMA = T.StructType([*KEY_SCHEMA.fields, T.StructField("ingest_ts", T.TimestampNTZType()),
+                               T.StructField("topic", T.StringType()),
+                               T.StructField("payload", T.StringType()),
+                               T.StructField("revised", T.BooleanType())])
 
-    Deliveries are reduced to the earliest per (device_id, seq) inside the
-    batch and dropped when an earlier batch already delivered that message.
-    The new deliveries are stored in ``store/delivered`` (and read back from
-    there, which also cuts the lineage); rejected payloads go to
-    ``store/quarantine`` with their reason.
-    """
-    spark = batch.sparkSession
-    delivered = os.path.join(store, "delivered")
-    first = ingest.dedupe_deliveries(batch).drop("deliveries")
-    seen = C.read_table(spark, delivered, KEY_SCHEMA, before=batch_id)
-    C.write_batch(first.join(seen.select(*KEYS), KEYS, "left_anti"), delivered, batch_id)
-    new = C.read_batch(spark, delivered, batch_id)
-    C.write_batch(ingest.rejected_payloads(new), os.path.join(store, "quarantine"), batch_id)
-    accepted = ingest.parse_event_time(ingest.parse_payloads(new))
-    return accepted.select(*READING_SCHEMA.fieldNames())
 
+def payload_stream(spark: SparkSession, feed: str) -> DataFrame:
+    return C.stream_of(spark, os.path.join(feed, "part-*"), tables.PAYLOADS_SCHEMA)
 
-MESSAGE_SCHEMA = T.StructType([*KEY_SCHEMA.fields, T.StructField("ingest_ts", T.TimestampNTZType()),
-                               T.StructField("topic", T.StringType()),
-                               T.StructField("payload", T.StringType())])
+
+def message_stream(payloads: DataFrame) -> DataFrame:
+    """The messages of a payload stream, each as its earliest delivery so far.
+
+    A micro-batch brings the messages that are new and those that are
+    ``revised``: known, but now with an earlier delivery.  Whatever the order of
+    arrival, the last version of a message is the one that
+    ``ingest.dedupe_deliveries`` picks.
+    """
+    now = F.current_timestamp()  # one and the same time in a whole micro-batch
+    best = F.min(F.struct("ingest_ts", "payload", "topic", "_at")).alias("best")
+    return (payloads.withColumn("_at", now).groupBy(*KEYS)
+            .agg(best, F.min("_at").alias("_first"), F.max("_at").alias("_last"))
+            .filter(F.col("best._at") == now)
+            .select(*KEYS, "best.ingest_ts", "best.topic", "best.payload",
+                    ((F.col("_first") != now) | (F.col("_last") != now)).alias("revised")))
 
 
-def revise_messages(batch: DataFrame, batch_id: int, store: str) -> DataFrame:
-    """Messages of a payload micro-batch that are new or older than the stored delivery.
+def run_messages(spark: SparkSession, feed: str, store: str, handler) -> None:
+    """Run ``handler(messages, batch_id)`` over a payload feed folder.
 
-    Whatever the order of arrival, the last version of a message in
-    ``store/messages`` is its earliest delivery.
+    The messages of each batch are stored first, and the rejected ones go to
+    ``store/quarantine`` with their reason.
     """
-    spark = batch.sparkSession
-    table = os.path.join(store, "messages")
-    first = ingest.dedupe_deliveries(batch).drop("deliveries")
-    delivery = lambda: F.struct("ingest_ts", "payload", "topic")
-    seen = (C.read_table(spark, table, MESSAGE_SCHEMA, before=batch_id)
-            .groupBy(*KEYS).agg(F.min(delivery()).alias("_seen")))
-    earlier = F.col("_seen").isNull() | (delivery() < F.col("_seen"))
-    C.write_batch(first.join(seen, KEYS, "left").filter(earlier)
-                  .select(*MESSAGE_SCHEMA.fieldNames()), table, batch_id)
-    return C.read_batch(spark, table, batch_id)
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        table = os.path.join(store, "messages")
+        ST.write_buckets(batch, table, batch_id)
+        messages = ST.read_buckets(spark, table, MESSAGE_SCHEMA, range(batch_id, batch_id + 1)).drop(C.BATCH)
+        C.write_batch(ingest.rejected_payloads(messages), os.path.join(store, "quarantine"), batch_id)
+        handler(messages, batch_id)
+    C.run_to_end(message_stream(payload_stream(spark, feed)), os.path.join(store, "checkpoint"),
+                 on_batch, "update")
+
+
+def stored_messages(spark: SparkSession, store: str, devices: DataFrame, batch_id: int) -> DataFrame:
+    """All messages of some devices as they stand after a micro-batch."""
+    found = ST.read_buckets(spark, os.path.join(store, "messages"), MESSAGE_SCHEMA,
+                            range(batch_id + 1), devices)
+    return C.latest_versions(found, KEYS).drop(C.BATCH)
 
 
 def read_messages(messages: DataFrame) -> DataFrame:
@@ -106,10 +121,6 @@ def read_messages(messages: DataFrame) -> DataFrame:
     return ingest.with_lamp_status(accepted).select(*CAPTURE_SCHEMA.fieldNames())
 
 
-def payload_stream(spark: SparkSession, feed: str) -> DataFrame:
-    return C.stream_of(spark, os.path.join(feed, "part-*"), tables.PAYLOADS_SCHEMA)
-
-
 def replay(spark: SparkSession, source: DataFrame, time_col: str, purpose: str,
             run_one) -> str:
     """Replay ``source`` as a feed, one slice a micro-batch, with a restart after each."""
@@ -133,57 +144,56 @@ def replay(spark: SparkSession, source: DataFrame, time_col: str, purpose: str,
 CAPTURE_SCHEMA = T.StructType([*READING_SCHEMA.fields, T.StructField("lamp_status", T.StringType())])
 
 
-def capture_batch(batch: DataFrame, batch_id: int, store: str, devices: DataFrame) -> None:
-    """Keep the first ``capture_target`` accepted readings of each device.
+def keep_readings(messages: DataFrame, batch_id: int, store: str, name: str, limit: int,
+                  targets: DataFrame | None = None, last: bool = False) -> None:
+    """Keep the first readings of each device by ``seq``, or the ``last`` ones.
 
-    A device whose kept readings change gets them written again as a new
-    version: when a late message has a smaller ``seq``, or an earlier delivery
-    replaces the one read before.  Should that delivery be unreadable, the
-    device's readings are picked again from all its messages.  Such a version
-    has one row without ``seq``, so that it counts even with no readings.
+    A device keeps ``limit`` readings, or its ``target``.  A late message or an
+    earlier delivery may take the place of a kept reading.  Should that delivery
+    be unreadable, the device's readings are picked again from all its messages.
     """
-    spark = batch.sparkSession
-    messages = revise_messages(batch, batch_id, store)
-    rejected = ingest.rejected_payloads(messages)
-    C.write_batch(rejected, os.path.join(store, "quarantine"), batch_id)
-    kept_table = os.path.join(store, "readings")
-    kept = C.read_table(spark, kept_table, CAPTURE_SCHEMA, before=batch_id)
-    old = (C.latest_versions(C.rows_for(kept, messages, ["device_id"]), ["device_id"])
-           .drop(C.BATCH).filter(F.col("seq").isNotNull()))
-    reopened = old.join(rejected.select(*KEYS), KEYS, "left_semi").select("device_id").distinct()
-    stored = C.read_table(spark, os.path.join(store, "messages"), MESSAGE_SCHEMA,
-                          before=batch_id + 1)
-    again = C.latest_versions(C.rows_for(stored, reopened, ["device_id"]), KEYS).drop(C.BATCH)
+    spark = messages.sparkSession
+    state = ST.DeviceState(spark, os.path.join(store, name), CAPTURE_SCHEMA)
+    old = state.before(batch_id, messages)
+    unreadable = ingest.rejected_payloads(messages.filter("revised"))
+    reopened = old.join(unreadable.select(*KEYS), KEYS, "left_semi").select("device_id").distinct()
+    again = stored_messages(spark, store, reopened, batch_id)
     new = F.lit(True).alias("_new")
     candidates = (old.join(messages.select(*KEYS), KEYS, "left_anti")
                   .withColumn("_new", F.lit(False))
                   .unionByName(read_messages(messages).select("*", new))
                   .join(reopened, "device_id", "left_anti")
                   .unionByName(read_messages(again).select("*", new)))
-    targets = ingest.capture_targets(devices)
-    most = max(targets.agg(F.max("target")).first()[0] or 0, ingest.DEFAULT_CAPTURE_TARGET)
-    first = (candidates.join(targets, "device_id", "left")
-             .withColumn("target", F.coalesce("target", F.lit(ingest.DEFAULT_CAPTURE_TARGET)))
-             .withColumn("_rank", F.row_number().over(
-                 Window.partitionBy("device_id").orderBy("seq")))
-             # The fixed bound lets Spark cut a busy device's rows before the shuffle.
-             .filter((F.col("_rank") <= most) & (F.col("_rank") <= F.col("target")))
-             .withColumn("_changed", F.max("_new").over(Window.partitionBy("device_id")))
-             .filter("_changed").select(*CAPTURE_SCHEMA.fieldNames()))
-    markers = reopened.select(
-        "device_id", *[F.lit(None).cast(f.dataType).alias(f.name) for f in CAPTURE_SCHEMA.fields[1:]])
-    C.write_batch(first.unionByName(markers), kept_table, batch_id)
+    most = limit
+    if targets is None:
+        candidates = candidates.withColumn("target", F.lit(limit))
+    else:
+        most = max(targets.agg(F.max("target")).first()[0] or 0, limit)
+        candidates = (candidates.join(targets, "device_id", "left")
+                      .withColumn("target", F.coalesce("target", F.lit(limit))))
+    order = F.col("seq").desc() if last else F.col("seq")
+    kept = (candidates.withColumn("_rank", F.row_number().over(
+                Window.partitionBy("device_id").orderBy(order)))
+            # The fixed bound lets Spark cut a busy device's rows before the shuffle.
+            .filter((F.col("_rank") <= most) & (F.col("_rank") <= F.col("target")))
+            .withColumn("_changed", F.max("_new").over(Window.partitionBy("device_id")))
+            .filter("_changed"))
+    state.write(kept, batch_id, reopened)
+
+
+def kept_readings(spark: SparkSession, store: str, name: str) -> DataFrame:
+    return ST.DeviceState(spark, os.path.join(store, name), CAPTURE_SCHEMA).latest()
 
 
 def captured_readings(spark: SparkSession, store: str) -> DataFrame:
-    table = C.read_table(spark, os.path.join(store, "readings"), CAPTURE_SCHEMA)
-    return C.latest_versions(table, ["device_id"]).drop(C.BATCH).filter(F.col("seq").isNotNull())
+    return kept_readings(spark, store, "captured")
 
 
 def run_capture(spark: SparkSession, feed: str, store: str, devices: DataFrame) -> None:
     """The collector job over a payload feed folder."""
-    C.run_to_end(payload_stream(spark, feed), os.path.join(store, "checkpoint"),
-                 lambda b, i: capture_batch(b, i, store, devices))
+    targets = ingest.capture_targets(devices)
+    run_messages(spark, feed, store, lambda m, i: keep_readings(
+        m, i, store, "captured", ingest.DEFAULT_CAPTURE_TARGET, targets))
 
 
 def capture_readings_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -219,153 +229,124 @@ def capture_progress(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- cleaning
 
-CLEAN_CHANGE_SCHEMA = T.StructType([
-    T.StructField("device_id", T.LongType()), T.StructField("seq", T.LongType()),
-    T.StructField("timestamp", T.TimestampNTZType()),
-    T.StructField("raw_intensity", T.DoubleType()), T.StructField("raw_voltage", T.DoubleType()),
-    T.StructField("light_intensity", T.DoubleType()), T.StructField("voltage", T.DoubleType()),
-    T.StructField("class", T.StringType()), T.StructField("op", T.StringType())])
+READING_VALUES = ["device_id", "timestamp", "light_intensity", "voltage"]
 
 
-def clean_batch(batch: DataFrame, batch_id: int, store: str) -> None:
-    """Keep the smallest ``seq`` of each repeated reading, across batches.
+def distinct_readings(readings: DataFrame) -> DataFrame:
+    """The smallest ``seq`` so far of each distinct reading of a stream.
 
-    A new reading equal (NULL equals NULL) to a kept one is dropped; if it
-    has a smaller ``seq`` it replaces the kept one (a ``-`` and a ``+``
-    change).  Kept rows are repaired and classified as in batch cleaning.
+    Spark holds it as keyed state, so a resent reading is compared with all before
+    it.  A row appears again when its ``seq`` has become smaller.
     """
-    spark = batch.sparkSession
-    vals = ["timestamp", "raw_intensity", "raw_voltage"]
-    cand = (batch.select("device_id", "seq", "timestamp",
-                         R.missing_nan("light_intensity").alias("raw_intensity"),
-                         F.col("voltage").alias("raw_voltage"))
-            .groupBy("device_id", *vals).agg(F.min("seq").alias("seq")))
-    changes = C.read_table(spark, os.path.join(store, "cleaned"), CLEAN_CHANGE_SCHEMA,
-                           before=batch_id)
-    alive = C.live_rows(C.rows_for(changes, cand, ["device_id"]), KEYS)
-    o = alive.select("device_id", *[F.col(c).alias(f"o_{c}") for c in vals],
-                     F.col("seq").alias("o_seq"), *[F.col(c).alias(f"o_{c}_k") for c in
-                                                    ("light_intensity", "voltage", "class")])
-    cond = [cand["device_id"] == o["device_id"]] + [cand[c].eqNullSafe(o[f"o_{c}"]) for c in vals]
-    j = cand.join(o, cond, "left").select(cand["*"], "o_seq", *[o[f"o_{c}"] for c in vals],
-                                         "o_light_intensity_k", "o_voltage_k", "o_class_k")
-    wins = j.filter(F.col("o_seq").isNull() | (F.col("seq") < F.col("o_seq")))
-    added = (wins.select("device_id", "seq", *vals)
-             .withColumn("light_intensity", F.col("raw_intensity"))
-             .withColumn("voltage", F.col("raw_voltage"))
-             .transform(cleaning.clip_intensity).transform(cleaning.snap_voltage)
-             .transform(cleaning.classify_period).withColumn("op", F.lit("+")))
-    removed = (wins.filter(F.col("o_seq").isNotNull())
-               .select("device_id", F.col("o_seq").alias("seq"),
-                       *[F.col(f"o_{c}").alias(c) for c in vals],
-                       F.col("o_light_intensity_k").alias("light_intensity"),
-                       F.col("o_voltage_k").alias("voltage"), F.col("o_class_k").alias("class"))
-               .withColumn("op", F.lit("-")))
-    C.write_batch(added.unionByName(removed).select(*CLEAN_CHANGE_SCHEMA.fieldNames()),
-                  os.path.join(store, "cleaned"), batch_id)
+    values = readings.withColumn("light_intensity", R.missing_nan("light_intensity"))
+    return values.groupBy(*READING_VALUES).agg(F.min("seq").alias("seq"))
 
 
 def cleaned_stream_table(spark: SparkSession, store: str) -> DataFrame:
-    changes = C.read_table(spark, os.path.join(store, "cleaned"), CLEAN_CHANGE_SCHEMA)
-    return C.live_rows(changes, KEYS).select("device_id", "seq", "timestamp", "light_intensity",
-                                             "voltage", "class")
+    """The cleaned readings: the last version of each, repaired and classified."""
+    kept = C.read_table(spark, os.path.join(store, "distinct"), DISTINCT_SCHEMA)
+    return (kept.groupBy(*READING_VALUES).agg(F.min("seq").alias("seq"))
+            .transform(cleaning.clip_intensity).transform(cleaning.snap_voltage)
+            .transform(cleaning.classify_period)
+            .select("device_id", "seq", "timestamp", "light_intensity", "voltage", "class"))
+
+
+DISTINCT_SCHEMA = T.StructType([f for f in tables.READINGS_SCHEMA.fields if f.name != "ingest_ts"])
+
+
+def run_cleaning(spark: SparkSession, feed: str, store: str) -> None:
+    """The cleaning job over a feed folder of captured readings."""
+    stream = C.stream_of(spark, os.path.join(feed, "part-*"), tables.READINGS_SCHEMA)
+    C.run_to_end(distinct_readings(stream), os.path.join(store, "checkpoint"),
+                 lambda b, i: C.write_batch(b, os.path.join(store, "distinct"), i), "update")
 
 
 def clean_readings_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Continuous cleaning of the captured readings feed."""
-    def run(feed: str, work: str) -> None:
-        stream = C.stream_of(spark, os.path.join(feed, "part-*"), tables.READINGS_SCHEMA)
-        C.run_to_end(stream, os.path.join(work, "checkpoint"),
-                     lambda b, i: clean_batch(b, i, work))
-    work = replay(spark, tables.readings(spark, folder), "ingest_ts", "clean-stream", run)
+    work = replay(spark, tables.readings(spark, folder), "ingest_ts", "clean-stream",
+                  lambda feed, store: run_cleaning(spark, feed, store))
     return cleaned_stream_table(spark, work)
 
 
 # ---------------------------------------------------------------- history features
 
-def features_batch(new: DataFrame, batch_id: int, store: str) -> DataFrame:
-    """History features for a batch of new live readings, exact across batches.
+#: Readings of each device that the feature stream keeps at hand.
+TAIL = 128
+#: Readings that a feature looks back on.
+LOOK_BACK = 4
+TAIL_SCHEMA = T.StructType([*KEY_SCHEMA.fields, T.StructField("light_intensity", T.DoubleType()),
+                            T.StructField("voltage", T.DoubleType()),
+                            T.StructField("lamp_on_duration", T.IntegerType())])
+
 
-    Per device, the rows from the smallest new ``seq`` on are (re)computed
-    with the 4 stored rows before them as context and the stored lamp-on run
-    of the last context row as the run carry.  In-order feeds recompute only
-    the new rows; a late reading also refreshes the rows after it.  Results
-    are versioned per batch; returns this batch's versions.
+def features_batch(messages: DataFrame, batch_id: int, store: str) -> DataFrame:
+    """History features after a batch of messages, exact across batches.
+
+    Per device, the readings from the smallest changed ``seq`` on are computed
+    again, with the few before them as context and the lamp-on run of the last of
+    these as carry.  All come from the device's last ``TAIL`` readings, unless the
+    change lies further back: then its stored messages are read.  Returns this
+    batch's versions; a reading that became unreadable has null features.
     """
-    spark = new.sparkSession
-    inputs_t = os.path.join(store, "inputs")
-    hist_t = os.path.join(store, "history")
-    stored = C.rows_for(C.read_table(spark, inputs_t, READING_SCHEMA, before=batch_id),
-                        new, ["device_id"]).drop(C.BATCH)
-    start = new.groupBy("device_id").agg(F.min("seq").alias("_start"))
-    stored = stored.join(start, "device_id")
-    context = (C.top_by(stored.filter(F.col("seq") < F.col("_start")), 4, "device_id", "seq")
-               .drop("_rank").withColumn("_ctx", F.lit(True)))
-    suffix = stored.filter(F.col("seq") >= F.col("_start")).withColumn("_ctx", F.lit(False))
-    rows = (context.unionByName(suffix).drop("_start")
-            .unionByName(new.withColumn("_ctx", F.lit(False))))
-    last_ctx = context.groupBy("device_id").agg(F.max("seq").alias("seq"),
-                                                F.count(F.lit(1)).alias("_c"))
-    hist = C.latest_versions(C.rows_for(C.read_table(spark, hist_t, HISTORY_SCHEMA, before=batch_id),
-                                        last_ctx, KEYS), KEYS)
-    base = (last_ctx.join(hist.select(*KEYS, "lamp_on_duration"), KEYS, "left")
-            .select("device_id", (F.col("_c") - F.coalesce("lamp_on_duration", F.lit(0)))
-                    .alias("_run_base")))
-    out = (FE.history_features(rows, run_base=base).filter(~F.col("_ctx"))
-           .select(*HISTORY_SCHEMA.fieldNames()))
-    C.write_batch(new, inputs_t, batch_id)
-    C.write_batch(out, hist_t, batch_id)
-    return C.read_table(spark, hist_t, HISTORY_SCHEMA).filter(F.col(C.BATCH) == batch_id).drop(C.BATCH)
+    spark = messages.sparkSession
+    state = ST.DeviceState(spark, os.path.join(store, "tail"), TAIL_SCHEMA)
+    start = messages.groupBy("device_id").agg(F.min("seq").alias("_start"))
+    tail = state.before(batch_id, messages).join(start, "device_id")
+    before = F.col("seq") < F.col("_start")
+    far = (tail.groupBy("device_id").agg(F.count("*").alias("n"), F.count_if(before).alias("_before"))
+           .filter((F.col("n") >= TAIL) & (F.col("_before") < LOOK_BACK)).select("device_id"))
+    columns = [*KEYS, "light_intensity", "voltage"]
+    again = read_messages(stored_messages(spark, store, far, batch_id)).select(*columns)
+    near = tail.join(far, "device_id", "left_anti")
+    context = C.top_by(near.filter(before), LOOK_BACK, "device_id", "seq")
+    own = (near.filter(~before).join(messages.select(*KEYS), KEYS, "left_anti").select(*columns)
+           .unionByName(read_messages(messages).select(*columns).join(far, "device_id", "left_anti"))
+           .unionByName(again))
+    run = (context.groupBy("device_id").agg(F.max_by("lamp_on_duration", "seq").alias("run"), F.count("*").alias("n"))
+           .select("device_id", (F.col("n") - F.col("run")).alias("_run_base")))
+    rows = own.withColumn("_own", F.lit(True)).unionByName(
+        context.select(*columns, F.lit(False).alias("_own")))
+    computed = FE.history_features(rows, run_base=run).filter("_own")
+    gone = messages.join(read_messages(messages), KEYS, "left_anti").filter("revised").select(
+        *KEYS, *[F.lit(None).cast(f.dataType).alias(f.name) for f in HISTORY_VALUES.fields])
+    table = os.path.join(store, "history")
+    C.write_batch(computed.select(*HISTORY_VALUES.fieldNames(), *KEYS).unionByName(gone), table, batch_id)
+    written = spark.read.schema(HISTORY_TABLE).parquet(os.path.join(table, f"{C.BATCH}={batch_id}"))
+    kept = (near.filter(before).select(*TAIL_SCHEMA.fieldNames())
+            .unionByName(written.filter("voltage_change is not null").select(*TAIL_SCHEMA.fieldNames())))
+    state.write(C.top_by(kept, TAIL, "device_id", "seq"), batch_id, start)
+    return written.select(*HISTORY_SCHEMA.fieldNames())
 
 
 def stream_history(spark: SparkSession, store: str) -> DataFrame:
+    """The features of every reading as they stand."""
     hist = C.read_table(spark, os.path.join(store, "history"), HISTORY_SCHEMA)
-    return C.latest_versions(hist, KEYS).drop(C.BATCH)
+    return C.latest_versions(hist, KEYS).drop(C.BATCH).filter("voltage_change is not null")
+
+
+def run_features(spark: SparkSession, feed: str, store: str) -> None:
+    """The feature job over a payload feed folder."""
+    run_messages(spark, feed, store, lambda m, i: features_batch(m, i, store))
 
 
 def stream_features(spark: SparkSession, folder: str) -> DataFrame:
     """History features of the live readings, maintained on the payload stream."""
-    def handler(store):
-        def on_batch(b: DataFrame, i: int) -> None:
-            features_batch(accept_deliveries(b, i, store), i, store)
-        return on_batch
     work = replay(spark, tables.payloads(spark, folder), "ingest_ts", "stream-features",
-                   lambda feed, w: C.run_to_end(payload_stream(spark, feed),
-                                                os.path.join(w, "checkpoint"), handler(w)))
+                  lambda feed, store: run_features(spark, feed, store))
     return stream_history(spark, work)
 
 
 # ---------------------------------------------------------------- recent history and analytics
 
-RECENT_SCHEMA = T.StructType([
-    T.StructField("device_id", T.LongType()), T.StructField("seq", T.LongType()),
-    T.StructField("timestamp", T.TimestampNTZType()),
-    T.StructField("light_intensity", T.DoubleType()), T.StructField("voltage", T.DoubleType())])
-
-
-def recent_batch(new: DataFrame, batch_id: int, store: str, n: int) -> None:
-    """Keep each device's ``n`` readings with the largest ``seq`` (bounded state)."""
-    spark = new.sparkSession
-    table = os.path.join(store, f"recent{n}")
-    old = C.latest_versions(C.rows_for(C.read_table(spark, table, RECENT_SCHEMA, before=batch_id),
-                                       new, ["device_id"]), ["device_id"]).drop(C.BATCH)
-    both = old.unionByName(new.select(*RECENT_SCHEMA.fieldNames()))
-    C.write_batch(C.top_by(both, n, "device_id", "seq").drop("_rank"), table, batch_id)
-
+def run_recent(spark: SparkSession, feed: str, store: str, n: int) -> None:
+    """Keep each device's ``n`` readings with the largest ``seq`` over a payload feed folder."""
+    run_messages(spark, feed, store, lambda m, i: keep_readings(m, i, store, "recent", n, last=True))
 
-def recent_rows(spark: SparkSession, store: str, n: int) -> DataFrame:
-    table = C.read_table(spark, os.path.join(store, f"recent{n}"), RECENT_SCHEMA)
-    return C.latest_versions(table, ["device_id"]).drop(C.BATCH)
 
-
-def _recent_job(spark: SparkSession, folder: str, n: int, purpose: str) -> str:
-    def handler(store):
-        def on_batch(b: DataFrame, i: int) -> None:
-            recent_batch(accept_deliveries(b, i, store), i, store, n)
-        return on_batch
-    return replay(spark, tables.payloads(spark, folder), "ingest_ts", purpose,
-                   lambda feed, w: C.run_to_end(payload_stream(spark, feed),
-                                                os.path.join(w, "checkpoint"), handler(w)))
+def _recent_job(spark: SparkSession, folder: str, n: int, purpose: str) -> DataFrame:
+    work = replay(spark, tables.payloads(spark, folder), "ingest_ts", purpose,
+                  lambda feed, store: run_recent(spark, feed, store, n))
+    return kept_readings(spark, work, "recent")
 
 
 def recent_history_table(recent: DataFrame) -> DataFrame:
@@ -376,8 +357,7 @@ def recent_history_table(recent: DataFrame) -> DataFrame:
 
 def recent_history_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Latest reading and last 100 readings per device from the payload stream."""
-    work = _recent_job(spark, folder, 100, "recent-history")
-    return recent_history_table(recent_rows(spark, work, 100))
+    return recent_history_table(_recent_job(spark, folder, 100, "recent-history"))
 
 
 def live_analytics_table(recent: DataFrame) -> DataFrame:
@@ -392,8 +372,7 @@ def live_analytics_table(recent: DataFrame) -> DataFrame:
 
 def live_analytics_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Dashboard numbers over each device's last 20 readings, refreshed per micro-batch."""
-    work = _recent_job(spark, folder, 20, "live-analytics")
-    return live_analytics_table(recent_rows(spark, work, 20))
+    return live_analytics_table(_recent_job(spark, folder, 20, "live-analytics"))
 
 
 # ---------------------------------------------------------------- serving
@@ -408,33 +387,55 @@ PREDICTION_SCHEMA = T.StructType([
     T.StructField("input_hour", T.IntegerType())])
 
 
-def serve_batch(batch: DataFrame, batch_id: int, store: str, bundle) -> None:
-    """Score each new reading once with every model, log and publish the predictions."""
-    new = accept_deliveries(batch, batch_id, store).cache()
-    hist = features_batch(new, batch_id, store)
-    base = scoring.serving_features(new)
-    feats = (base.drop(*HISTORY_COLUMNS).join(hist.drop("voltage_change"), KEYS))
+def serve_batch(messages: DataFrame, batch_id: int, store: str, bundle) -> None:
+    """Score each reading once with every model, log and publish the predictions.
+
+    A reading is scored in the batch in which it is first readable, with the
+    history features known then.  A later change of its values or of those
+    features doesn't score it again: what was published stays.
+    """
+    spark = messages.sparkSession
+    hist = features_batch(messages, batch_id, store)
+    readings = read_messages(messages)
+    revised = messages.filter("revised")
+    C.write_batch(revised.select(*KEYS).join(readings.select(*KEYS, F.lit(True).alias("readable")), KEYS, "left"),
+                  os.path.join(store, "revised"), batch_id)
+    log = os.path.join(store, "predictions")
+    known = ST.read_buckets(spark, log, PREDICTION_SCHEMA, range(batch_id), revised)
+    due = readings.join(known.select(*KEYS), KEYS, "left_anti")
+    feats = (scoring.serving_features(due).drop(*HISTORY_COLUMNS)
+             .join(hist.drop("voltage_change"), KEYS))
     scored = scoring.scored_output(bundle.score(feats), feats).select(*PREDICTION_SCHEMA.fieldNames())
-    C.write_batch(scored, os.path.join(store, "predictions"), batch_id)
-    logged = C.read_table(batch.sparkSession, os.path.join(store, "predictions"), PREDICTION_SCHEMA)
-    published = predictions.prediction_json(
-        logged.filter(F.col(C.BATCH) == batch_id).withColumn("logged_at", F.lit(None)))
+    ST.write_buckets(scored, log, batch_id)
+    logged = ST.read_buckets(spark, log, PREDICTION_SCHEMA, range(batch_id, batch_id + 1))
+    published = predictions.prediction_json(logged.withColumn("logged_at", F.lit(None)))
     C.write_batch(published.select("device_id", "seq", "model", "value"),
                   os.path.join(store, "published"), batch_id)
-    new.unpersist()
+
+
+def run_serving(spark: SparkSession, feed: str, store: str, bundle) -> None:
+    """The serving job over a payload feed folder."""
+    run_messages(spark, feed, store, lambda m, i: serve_batch(m, i, store, bundle))
+
+
+def served_predictions(spark: SparkSession, store: str) -> DataFrame:
+    """The logged predictions of all readings that are still readable."""
+    revised = C.read_table(spark, os.path.join(store, "revised"), REVISED_SCHEMA)
+    gone = C.latest_versions(revised, KEYS).filter("readable is null")
+    return (ST.read_buckets(spark, os.path.join(store, "predictions"), PREDICTION_SCHEMA).drop(C.BATCH)
+            .join(gone.select(*KEYS), KEYS, "left_anti").select(*PREDICTION_SCHEMA.fieldNames()))
+
+
+REVISED_SCHEMA = T.StructType([*KEY_SCHEMA.fields, T.StructField("readable", T.BooleanType())])
 
 
 def serve_predictions_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Serving job: payload stream in, one prediction per reading and model out."""
     from lampwatch.plans.model_queries import forecast_bundle
     bundle = forecast_bundle(spark, folder)
-
-    def handler(store):
-        return lambda b, i: serve_batch(b, i, store, bundle)
     work = replay(spark, tables.payloads(spark, folder), "ingest_ts", "serve",
-                   lambda feed, w: C.run_to_end(payload_stream(spark, feed),
-                                                os.path.join(w, "checkpoint"), handler(w)))
-    return C.read_table(spark, os.path.join(work, "predictions"), PREDICTION_SCHEMA).drop(C.BATCH)
+                  lambda feed, store: run_serving(spark, feed, store, bundle))
+    return served_predictions(spark, work)
 
 
 # ---------------------------------------------------------------- prediction log
@@ -451,40 +452,43 @@ HELD_SCHEMA = T.StructType([
     T.StructField("input_hour", T.IntegerType())])
 
 
-def _advance_held(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Replay one device's new rows over its held list (a small per-device helper)."""
-    old = pdf[pdf["_old"]].sort_values("position")
-    new = pdf[~pdf["_old"]].sort_values(["logged_at", "model", "seq"], kind="stable")
-    cols = [c for c in HELD_SCHEMA.fieldNames() if c != "position"]
-    held = [tuple(r) for r in old[cols].itertuples(index=False, name=None)]
-    idx = [cols.index(c) for c in HELD_FIELDS]
-    keys = [tuple(h[i] for i in idx) for h in held]
-    for row in new[cols].itertuples(index=False, name=None):
-        key = tuple(row[i] for i in idx)
-        if key in keys:
-            continue
-        held.append(row)
-        keys.append(key)
-        if len(held) > HELD:
-            held.pop(0)
-            keys.pop(0)
-    out = pd.DataFrame(held, columns=cols)
-    out.insert(1, "position", range(1, len(out) + 1))
-    return out[HELD_SCHEMA.fieldNames()]
+def _advance_held(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Replay rows over the held list of their device.
+
+    Devices follow each other, each with its held entries first.  Only the list of
+    the current device is carried from one part to the next.
+    """
+    columns = [c for c in HELD_SCHEMA.fieldNames() if c not in ("device_id", "position")]
+    compared = [columns.index(c) for c in HELD_FIELDS]
+    device, held = None, {}
+
+    def result() -> pd.DataFrame:
+        out = pd.DataFrame(list(held.values()), columns=columns)
+        out.insert(0, "device_id", device)
+        out.insert(1, "position", range(1, len(out) + 1))
+        return out
+
+    for part in parts:
+        for current, *row in part[["device_id", *columns]].itertuples(index=False, name=None):
+            if current != device:
+                if held:
+                    yield result()
+                device, held = current, {}
+            held.setdefault(tuple(row[i] for i in compared), row)
+            if len(held) > HELD:
+                held.pop(next(iter(held)))
+    if held:
+        yield result()
 
 
 def prediction_log_batch(batch: DataFrame, batch_id: int, store: str) -> None:
     """Advance every device's held list of distinct predictions by one micro-batch."""
-    spark = batch.sparkSession
-    table = os.path.join(store, "held")
-    old = C.latest_versions(C.rows_for(C.read_table(spark, table, HELD_SCHEMA, before=batch_id),
-                                       batch, ["device_id"]), ["device_id"]).drop(C.BATCH)
-    rows = (old.withColumn("_old", F.lit(True))
-            .unionByName(batch.select(*[c for c in HELD_SCHEMA.fieldNames() if c != "position"])
-                         .withColumn("position", F.lit(None).cast("int"))
-                         .withColumn("_old", F.lit(False))))
-    held = rows.groupBy("device_id").applyInPandas(_advance_held, HELD_SCHEMA)
-    C.write_batch(held, table, batch_id)
+    state = ST.DeviceState(batch.sparkSession, os.path.join(store, "held"), HELD_SCHEMA)
+    new = batch.withColumn("position", F.lit(None).cast("int")).select(*HELD_SCHEMA.fieldNames())
+    rows = (state.before(batch_id, batch).select(*HELD_SCHEMA.fieldNames()).unionByName(new)
+            .repartition("device_id").sortWithinPartitions(
+                "device_id", F.col("position").asc_nulls_last(), "logged_at", "model", "seq"))
+    state.write(rows.mapInPandas(_advance_held, HELD_SCHEMA), batch_id)
 
 
 def prediction_log_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -495,7 +499,6 @@ def prediction_log_stream(spark: SparkSession, folder: str) -> DataFrame:
                      lambda b, i: prediction_log_batch(b, i, work))
     log = tables.prediction_log(spark, folder)
     work = replay(spark, log, "logged_at", "prediction-log", run)
-    held = C.read_table(spark, os.path.join(work, "held"), HELD_SCHEMA)
-    return C.latest_versions(held, ["device_id"]).select(
+    return ST.DeviceState(spark, os.path.join(work, "held"), HELD_SCHEMA).latest().select(
         "device_id", "position", "seq", "timestamp", "model", "prediction", "confidence",
         "logged_at")

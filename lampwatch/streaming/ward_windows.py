@@ -25,33 +25,37 @@ PLACE = ["device_id", "window_start"]
 
 # Readings by window; ``counted`` is false where a reading has left the window.
 READINGS = ("device_id long, seq long, window_start timestamp_ntz, light_intensity double, "
-            "voltage double, counted boolean")
+            "voltage double, counted boolean, day date")
 WINDOWS = "device_id long, window_start timestamp_ntz, n long, known long, total double, lamp_on long"
 
 
-def windows_batch(batch: DataFrame, batch_id: int, store: str) -> None:
-    """Store the readings of a payload micro-batch and count their windows again.
+def windows_batch(messages: DataFrame, batch_id: int, store: str) -> None:
+    """Store the readings of a batch of messages and count their windows again.
 
     An earlier delivery of a known message replaces its reading, which may then
-    leave its window for another one.
+    leave its window for another one.  Readings are stored by day, and only the
+    days of the windows in question are read.
     """
-    spark = batch.sparkSession
+    spark = messages.sparkSession
     table = os.path.join(store, "readings")
     schema = StructType.fromDDL(READINGS)
-    messages = J.revise_messages(batch, batch_id, store)
     now = J.read_messages(messages).select(
         *J.KEYS, F.window("timestamp", WINDOW_LENGTH)["start"].alias("window_start"),
         "light_intensity", "voltage", F.lit(True).alias("counted"))
-    known = C.rows_for(C.read_table(spark, table, schema, before=batch_id), messages, J.KEYS)
-    left = (C.latest_versions(known, [*J.KEYS, "window_start"]).filter("counted").drop(C.BATCH)
-            .join(now, [*J.KEYS, "window_start"], "left_anti").withColumn("counted", F.lit(False)))
-    C.write_batch(now.unionByName(left), table, batch_id)
-
-    touched = C.read_batch(spark, table, batch_id).select(*PLACE).distinct()
-    first, last = touched.agg(F.min("window_start"), F.max("window_start")).first()
-    span = C.read_table(spark, table, schema, before=batch_id + 1).filter(
-        F.col("window_start").between(F.lit(first).cast("timestamp_ntz"),
-                                      F.lit(last).cast("timestamp_ntz")))
+    revised = messages.filter("revised")
+    if revised.isEmpty():
+        rows = now
+    else:
+        known = C.rows_for(C.read_table(spark, table, schema, before=batch_id), revised, J.KEYS)
+        left = (C.latest_versions(known, [*J.KEYS, "window_start"]).filter("counted").drop(C.BATCH)
+                .join(now, [*J.KEYS, "window_start"], "left_anti").withColumn("counted", F.lit(False)))
+        rows = now.unionByName(left.select(*now.columns))
+    (rows.withColumn("day", F.to_date("window_start")).repartition("day").write.mode("overwrite")
+     .partitionBy("day").parquet(os.path.join(table, f"{C.BATCH}={batch_id}")))
+
+    touched = C.read_table(spark, table, schema).filter(F.col(C.BATCH) == batch_id).select(*PLACE).distinct()
+    days = [r[0] for r in touched.select(F.to_date("window_start")).distinct().collect()]
+    span = C.read_table(spark, table, schema, before=batch_id + 1).filter(F.col("day").isin(days))
     intensity = R.missing_nan("light_intensity")
     counts = (C.latest_versions(C.rows_for(span, touched, PLACE), [*J.KEYS, "window_start"])
               .groupBy(*PLACE)
@@ -64,8 +68,7 @@ def windows_batch(batch: DataFrame, batch_id: int, store: str) -> None:
 
 def run_windows(spark: SparkSession, feed: str, store: str) -> None:
     """The live view's job over a payload feed folder."""
-    C.run_to_end(J.payload_stream(spark, feed), os.path.join(store, "checkpoint"),
-                 lambda b, i: windows_batch(b, i, store))
+    J.run_messages(spark, feed, store, lambda m, i: windows_batch(m, i, store))
 
 
 def ward_windows(spark: SparkSession, store: str, devices: DataFrame) -> DataFrame:

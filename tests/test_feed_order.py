@@ -1,15 +1,16 @@
-"""The collector keeps the same readings however its feed is ordered and cut."""
+"""The streams give the batch result however their feed is ordered and cut."""
 
 import datetime as dt
 import os
+import re
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from lampwatch.operators import ingest
+from lampwatch.operators import features, ingest, scoring
 from lampwatch.sources import tables
-from lampwatch.streaming import jobs, ward_windows
+from lampwatch.streaming import jobs, state, ward_windows
 
 NOON = dt.datetime(2026, 3, 2, 12)
 
@@ -75,3 +76,85 @@ def test_ward_windows_count_late_and_replaced_readings(spark, small, tmp_path):
     assert any(start == dt.datetime(2026, 1, 1, 0, 15) for _, start in found)
     for key, row in found.items():
         assert row == pytest.approx(expected[key], nan_ok=True)
+
+
+@pytest.fixture(scope="module")
+def shuffled(spark, small):
+    """The payload feed in three parts at random, with some first deliveries made unreadable.
+
+    A message's deliveries, also those of the same time, fall into different parts.
+    """
+    feed = tables.payloads(spark, small)
+    broken = (feed.filter("pmod(xxhash64(seq, device_id), 40) = 0")
+              .withColumn("ingest_ts", F.col("ingest_ts") - F.expr("INTERVAL 1 HOUR")).withColumn("payload", F.lit("abc")))
+    same_time = feed.filter("pmod(xxhash64(seq, device_id), 40) = 1").withColumn("payload", F.lit("{x;10;0}"))
+    feed = feed.unionByName(broken).unionByName(same_time).cache()
+    part = F.pmod(F.xxhash64("payload", "ingest_ts", "seq"), F.lit(3))
+    return feed, [feed.filter(part == i) for i in range(3)]
+
+
+def same_rows(found, expected):
+    expected = expected.select(*found.columns)
+    return found.exceptAll(expected).count() == 0 and expected.exceptAll(found).count() == 0
+
+
+@pytest.mark.parametrize("tail", [6, 128])
+def test_features_ignore_the_order_of_arrival(spark, shuffled, tmp_path, monkeypatch, tail):
+    """With few readings at hand, late ones send their device back to the stored messages."""
+    monkeypatch.setattr(jobs, "TAIL", tail)
+    feed, parts = shuffled
+    _replay(spark, parts, str(tmp_path), lambda f, store: jobs.run_features(spark, f, store))
+    assert same_rows(jobs.stream_history(spark, str(tmp_path / "store")), features.history_features(ingest.live_readings(feed)))
+
+
+def test_recent_readings_ignore_the_order_of_arrival(spark, shuffled, tmp_path):
+    feed, parts = shuffled
+    _replay(spark, parts, str(tmp_path), lambda f, store: jobs.run_recent(spark, f, store, 20))
+    want = jobs.C.top_by(ingest.with_lamp_status(ingest.live_readings(feed)), 20, "device_id", "seq")
+    assert same_rows(jobs.kept_readings(spark, str(tmp_path / "store"), "recent"), want)
+
+
+class OneModel:
+    """A made-up model that answers with the run length that it is given."""
+
+    def score(self, rows):
+        return rows.select("device_id", "seq", F.lit("Only").alias("model"), F.col("lamp_on_duration").cast("string").alias("prediction"),
+                           F.create_map(F.lit("Siang"), F.lit(1.0)).alias("probabilities"), F.lit(100.0).alias("confidence"))
+
+
+def test_each_reading_is_scored_and_published_once(spark, shuffled, tmp_path):
+    feed, parts = shuffled
+    _replay(spark, parts, str(tmp_path), lambda f, store: jobs.run_serving(spark, f, store, OneModel()))
+    store = str(tmp_path / "store")
+    served = jobs.served_predictions(spark, store)
+    assert same_rows(served.select("device_id", "seq"), ingest.live_readings(feed))
+    published = spark.read.parquet(f"{store}/published")
+    assert same_rows(served.select("device_id", "seq").distinct(), published.join(served, ["device_id", "seq"], "left_semi"))
+    assert published.groupBy("device_id", "seq", "model").count().filter("count > 1").count() == 0
+
+
+def test_a_late_reading_changes_features_but_not_scores(spark, tmp_path):
+    """Made-up readings: seq 2 comes after seq 3 was scored as the second with the lamp on."""
+    part = lambda *seqs: spark.createDataFrame([(1, s, NOON, "t", "{x;1;220}") for s in seqs], tables.PAYLOADS_SCHEMA)
+    _replay(spark, [part(1, 3), part(2)], str(tmp_path), lambda f, store: jobs.run_serving(spark, f, store, OneModel()))
+    store = str(tmp_path / "store")
+    assert {r.seq: r.prediction for r in jobs.served_predictions(spark, store).collect()} == {1: "1", 2: "2", 3: "2"}
+    assert {r.seq: r.lamp_on_duration for r in jobs.stream_history(spark, store).collect()} == {1: 1, 2: 2, 3: 3}
+
+
+def test_reads_of_state_stay_level(spark, tmp_path):
+    """One device changes 40 times; the files that a batch reads don't grow with the batches before it."""
+    schema = jobs.T.StructType(jobs.KEY_SCHEMA.fields)
+    table = state.DeviceState(spark, str(tmp_path), schema)
+    device = spark.createDataFrame([(1, 0)], schema)
+    table.write(spark.range(100).selectExpr("id as device_id", "0L as seq"), 0)
+    read = []
+    for batch in range(1, 41):
+        known = table.before(batch, device)
+        read.append(len(known.inputFiles()))
+        assert [tuple(r) for r in known.collect()] == [(1, batch - 1)]
+        table.write(spark.createDataFrame([(1, batch)], schema), batch)
+    assert max(read[20:]) <= max(read[:20])
+    plan = table.before(41, device)._jdf.queryExecution().toString()
+    assert re.search(r"PartitionFilters: \[[^\]]*bucket#\d+ = ", plan)  # of all buckets only the device's own
+    assert {r.device_id: r.seq for r in table.latest().collect()} == {i: 40 if i == 1 else 0 for i in range(100)}

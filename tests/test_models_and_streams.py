@@ -48,14 +48,6 @@ def test_clean_stream_equals_batch(spark, small):
     assert stream.exceptAll(batch.select(*stream.columns)).count() == 0
 
 
-def test_feature_stream_equals_batch(spark, small):
-    stream = jobs.stream_features(spark, small)
-    live = model_queries.live_readings(spark, small)
-    batch = FE.history_features(live).select(*stream.columns)
-    assert stream.count() == batch.count()
-    assert stream.exceptAll(batch).count() == 0
-
-
 def test_capture_stream_equals_batch_rule(spark, small):
     from lampwatch.operators import ingest
     from lampwatch.sources import tables
@@ -74,8 +66,7 @@ def test_recent_and_live_streams_equal_batch(spark, small):
     live = model_queries.live_readings(spark, small)
     recent = jobs.recent_history_stream(spark, small)
     want = jobs.recent_history_table(
-        jobs.C.top_by(live, 100, "device_id", "seq").drop("_rank")
-        .select(*jobs.RECENT_SCHEMA.fieldNames()))
+        jobs.C.top_by(live, 100, "device_id", "seq"))
     assert recent.exceptAll(want.select(*recent.columns)).count() == 0
     assert recent.count() == want.count()
     stats = jobs.live_analytics_stream(spark, small)
