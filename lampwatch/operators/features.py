@@ -24,10 +24,6 @@ CURRENT_CLASS_FEATURES = ("light_intensity", "voltage", "hour", "minute", "day_o
                           "intensity_rolling_std", "voltage_change", "lamp_on_duration",
                           "hour_light_interaction", "energy_estimate")
 
-# Feature columns whose grid cells prune neighbour candidates best: two
-# continuous history features, the intensity and the discrete hour.
-KNN_SEARCH_DIMS = ["intensity_rolling_std", "light_intensity", "lamp_on_duration", "hour"]
-
 FEATURE_COLUMNS = ("hour", "minute", "day_of_week", "is_weekend", "hour_sin", "hour_cos",
                    "light_category", "intensity_rolling_mean", "intensity_rolling_std",
                    "voltage_change", "lamp_on_duration", "hour_light_interaction",

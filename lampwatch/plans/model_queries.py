@@ -86,8 +86,7 @@ def fit_logistic(spark: SparkSession, folder: str) -> DataFrame:
 def _knn(spark: SparkSession, folder: str) -> tuple[DataFrame, TR.ForecastData]:
     data = _forecast_data(spark, folder, "knn")
     test = data.scaled.filter(F.col("split") == "test")
-    return knn.knn_join(test, data.train_scaled, data.features, 7,
-                         grid_dims=FE.KNN_SEARCH_DIMS), data
+    return knn.knn_join(test, data.train_scaled, data.features, 7), data
 
 
 def knn_join(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,7 +3,7 @@
 A bundle is a folder:
 
 * ``tree/`` and ``logistic/``: MLlib models (``save`` / ``load``);
-* ``knn_train/``: the scaled training rows the neighbour search reads;
+* ``neighbours/``: the index of scaled training rows that the neighbour search reads;
 * ``scaler/``: per-feature mean and population deviation;
 * ``labels/``: class names with their codes;
 * ``metrics/``: one row per model.
@@ -55,24 +55,23 @@ class Bundle:
     scaler: models.Scaler
     tree: DecisionTreeClassificationModel
     logistic: LogisticRegressionModel
-    knn_train: DataFrame
-    knn_k: int
+    neighbours: knn.NeighbourIndex
     knn_weights: str
     knn_name: str
     metrics: DataFrame | None = None
 
     def save(self, path: str) -> None:
-        spark = self.knn_train.sparkSession
+        spark = self.neighbours.cells.sparkSession
         self.tree.write().overwrite().save(os.path.join(path, "tree"))
         self.logistic.write().overwrite().save(os.path.join(path, "logistic"))
-        self.knn_train.write.mode("overwrite").parquet(os.path.join(path, "knn_train"))
+        self.neighbours.save(os.path.join(path, "neighbours"))
         self.scaler.to_frame(spark).coalesce(1).write.mode("overwrite").parquet(
             os.path.join(path, "scaler"))
         spark.createDataFrame(list(enumerate(self.classes)), "code int, label string") \
             .coalesce(1).write.mode("overwrite").parquet(os.path.join(path, "labels"))
         if self.metrics is not None:
             self.metrics.coalesce(1).write.mode("overwrite").parquet(os.path.join(path, "metrics"))
-        meta = {"features": self.features, "knn_k": self.knn_k, "knn_weights": self.knn_weights,
+        meta = {"features": self.features, "knn_k": self.neighbours.k, "knn_weights": self.knn_weights,
                 "knn_name": self.knn_name}
         spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1) \
             .write.mode("overwrite").text(os.path.join(path, "meta"))  # last: the bundle is whole
@@ -87,8 +86,8 @@ class Bundle:
             scaler=models.Scaler.from_frame(spark.read.parquet(os.path.join(path, "scaler"))),
             tree=DecisionTreeClassificationModel.load(os.path.join(path, "tree")),
             logistic=LogisticRegressionModel.load(os.path.join(path, "logistic")),
-            knn_train=spark.read.parquet(os.path.join(path, "knn_train")),
-            knn_k=meta["knn_k"], knn_weights=meta["knn_weights"], knn_name=meta["knn_name"],
+            neighbours=knn.NeighbourIndex.load(spark, os.path.join(path, "neighbours"), meta["features"], meta["knn_k"]),
+            knn_weights=meta["knn_weights"], knn_name=meta["knn_name"],
             metrics=spark.read.parquet(metrics_path) if path_exists(spark, metrics_path) else None)
 
     def score(self, rows: DataFrame, keys: tuple[str, ...] = KEYS) -> DataFrame:
@@ -106,10 +105,8 @@ class Bundle:
         for name, model in ((TREE, self.tree), (LOGISTIC, self.logistic)):
             p = models.predict_with_probabilities(model, scaled, self.classes, name)
             out.append(p.select(*keys, "model", "prediction", "confidence", "probabilities"))
-        nb = knn.knn_join(inputs, self.knn_train, self.features, self.knn_k, q_keys=keys,
-                          grid_dims=FE.KNN_SEARCH_DIMS)
-        votes = knn.knn_vote(nb, self.knn_train, self.classes, q_keys=keys,
-                             weights=self.knn_weights, label="label")
+        votes = knn.knn_vote(knn.find_neighbours(self.neighbours, inputs, keys), None, self.classes,
+                             q_keys=keys, weights=self.knn_weights)
         out.append(votes.select(*[F.col(f"q_{k}").alias(k) for k in keys],
                                 F.lit(self.knn_name).alias("model"), "prediction", "confidence",
                                 "probabilities"))
@@ -148,9 +145,8 @@ def predict_all(rows: DataFrame, train_scaled: DataFrame, classes: list[str], fe
             p = models.predict_with_probabilities(model, assembled, classes, name)
             out.append(p.select(*gcols, *KEYS, *extra, "model", F.col("target").alias("actual"),
                                 F.col("prediction").alias("predicted"), "probabilities"))
-    nb = knn.knn_join(rows, train_scaled, feats, k, group=group, grid_dims=FE.KNN_SEARCH_DIMS)
-    votes = knn.knn_vote(nb, train_scaled.withColumnRenamed("target", "label"), classes,
-                         weights=weights, group=group)
+    nb = knn.knn_join(rows, train_scaled, feats, k, n_keys=(*KEYS, "target"), group=group)
+    votes = knn.knn_vote(nb, None, classes, weights=weights, group=group, label="target")
     actual = rows.select(*gcols, *[F.col(c).alias(f"q_{c}") for c in KEYS],
                          F.col("target").alias("actual"), *extra)
     kv = votes.join(actual, [*gcols, *[f"q_{c}" for c in KEYS]])
@@ -258,21 +254,25 @@ def prepare_forecast(cleaned: DataFrame, out_dir: str, horizon: int = 3, seed: i
     return ForecastData(split, folds, scaled, train, classes, scaler, feats)
 
 
+def labelled_index(train_scaled: DataFrame, feats: list[str], k: int) -> knn.NeighbourIndex:
+    """The neighbour index of some training rows, each with its class as ``label``."""
+    return knn.build_index(train_scaled.withColumnRenamed("target", "label"), feats, k, (*KEYS, "label"))
+
+
 def fit_forecast_bundle(data: ForecastData) -> Bundle:
     """Fit the three forecast models on the scaled training rows."""
     with _phase("fit tree and logistic regression"):
         tree, logistic = fit_models(data.train_scaled, data.classes, data.features, 2, 0.1, 2000,
                                   "multinomial")
-    knn_train = data.train_scaled.select(*KEYS, *data.features, F.col("target").alias("label"))
-    return Bundle(data.features, data.classes, data.scaler, tree, logistic, knn_train, 7,
-                  "distance", KNN_FORECAST)
+    return Bundle(data.features, data.classes, data.scaler, tree, logistic,
+                  labelled_index(data.train_scaled, data.features, 7), "distance", KNN_FORECAST)
 
 
 def scores_side_by_side(data: ForecastData, bundle: Bundle) -> DataFrame:
     """Per test row its class and one map of class probabilities per model."""
     test = data.scaled.filter(F.col("split") == "test")
     preds = predict_all(test, data.train_scaled, data.classes, data.features, bundle.tree,
-                         bundle.logistic, bundle.knn_k, bundle.knn_weights, bundle.knn_name)
+                         bundle.logistic, bundle.neighbours.k, bundle.knn_weights, bundle.knn_name)
     columns = {"knn": KNN_FORECAST, "decision_tree": TREE, "logistic_regression": LOGISTIC}
     return preds.groupBy(*KEYS, "actual").agg(
         *[F.first(F.when(F.col("model") == name, F.col("probabilities")), ignorenulls=True)
@@ -419,8 +419,7 @@ def train_current_class(feature_table: DataFrame, out_dir: str, seed: int = 42)
                        F.lit(n_test).cast("long").alias("n_test"))
     table.write.mode("overwrite").parquet(os.path.join(out_dir, "accuracy"))
     table = spark.read.parquet(os.path.join(out_dir, "accuracy"))
-    knn_train = train_s.select(*KEYS, *feats, F.col("target").alias("label"))
-    Bundle(feats, classes, scaler, tree, logistic, knn_train, 5, "uniform", KNN_CURRENT,
+    Bundle(feats, classes, scaler, tree, logistic, labelled_index(train_s, feats, 5), "uniform", KNN_CURRENT,
            None).save(os.path.join(out_dir, "bundle"))
     verdict = (table.agg(F.max("accuracy").alias("best_accuracy"))
                .withColumn("verdict", F.when(F.col("best_accuracy") > 0.95, "too high")

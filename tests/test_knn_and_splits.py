@@ -29,8 +29,10 @@ def _brute(q, t, k):
     return out
 
 
-@pytest.mark.parametrize("dup_every", [0, 3])
-def test_knn_join_equals_brute_force(spark, dup_every):
+@pytest.mark.parametrize("dup_every, cell_rows", [(0, 512), (3, 512), (0, 10), (3, 10), (2, 3)])
+def test_knn_join_equals_brute_force(spark, monkeypatch, dup_every, cell_rows):
+    """With one cell and with many, some of which hold fewer rows than are asked for."""
+    monkeypatch.setattr(knn, "CELL_ROWS", cell_rows)
     train, xt = _points(spark, 400, 1, dup_every)
     queries, xq = _points(spark, 60, 2)
     got = knn.knn_join(queries, train, FEATS, 7).collect()
@@ -43,6 +45,51 @@ def test_knn_join_equals_brute_force(spark, dup_every):
     assert by_q == want
 
 
+def test_knn_finds_few_rows_or_none(spark):
+    train, _ = _points(spark, 3, 1)
+    queries, _ = _points(spark, 5, 2)
+    assert knn.knn_join(queries, train, FEATS, 7).count() == 15
+    assert knn.knn_join(queries, train.limit(0), FEATS, 7).count() == 0
+    assert knn.knn_join(queries.limit(0), train, FEATS, 7).count() == 0
+
+
+def test_knn_groups_and_a_stored_index(spark, tmp_path, monkeypatch):
+    """A query only meets rows of its own group, and a loaded index finds what the first one did."""
+    monkeypatch.setattr(knn, "CELL_ROWS", 20)
+    train, xt = _points(spark, 200, 1)
+    queries, xq = _points(spark, 40, 2)
+    grouped = lambda df: df.withColumn("g", F.pmod("seq", F.lit(2)))
+    found = {}
+    for r in knn.knn_join(grouped(queries), grouped(train), FEATS, 3, group="g").orderBy("rank").collect():
+        found.setdefault(r.q_seq, []).append((r.n_device_id, r.n_seq))
+    for g in (0, 1):
+        want = _brute({i: xq[i] for i in range(g, 40, 2)}, {(1 + i % 4, i): xt[i] for i in range(g, 200, 2)}, 3)
+        assert {i: found[i] for i in want} == want
+    index = knn.build_index(train, FEATS, 3)
+    index.save(str(tmp_path / "index"))
+    again = knn.NeighbourIndex.load(spark, str(tmp_path / "index"), FEATS, 3)
+    assert knn.find_neighbours(again, queries).exceptAll(knn.find_neighbours(index, queries)).count() == 0
+
+
+def test_knn_work_per_query_stays_level(spark, monkeypatch):
+    """Ten times the training rows don't make a query visit ten times the rows."""
+    monkeypatch.setattr(knn, "CELL_ROWS", 64)
+    compared = []
+    for n in (2000, 20000):
+        x = np.random.default_rng(3).normal(size=(n, 3))
+        train = spark.createDataFrame([(1, i, *map(float, p)) for i, p in enumerate(x)], "device_id long, seq long, a double, b double, c double")
+        index = knn.build_index(train, FEATS, 7)
+        sizes = {r.cell: (r.rows, r.low, r.high) for r in index.cells.collect()}
+        visits = 0
+        for q in x[:50]:
+            bound = np.sort(np.sqrt(((x - q) ** 2).sum(axis=1)))[6]
+            for rows, low, high in sizes.values():
+                apart = np.maximum(np.maximum(np.array(low) - q, q - np.array(high)), 0)
+                visits += rows * (np.sqrt((apart ** 2).sum()) <= bound)
+        compared.append(visits / 50)
+    assert compared[1] < 2 * compared[0]
+
+
 def test_knn_vote_zero_distance_and_ties(spark):
     nb = spark.createDataFrame([(1, 1, 1, 1, 10, 0.0), (1, 1, 2, 1, 11, 0.0), (1, 1, 3, 1, 12, 0.5),
                                 (2, 2, 1, 1, 10, 1.0), (2, 2, 2, 1, 12, 1.0)],
