@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -14,18 +14,22 @@ from lampwatch.operators.cleaning import READING_VALUES
 ALLOWED_VOLTAGES = (0.0, 220.0)
 
 
-def null_counts(df: DataFrame) -> DataFrame:
-    """Missing values per column (NULL, or NaN for floating columns), in one scan."""
+def missing_values(df: DataFrame) -> list[Column]:
+    """For each column the count of NULL, or of NaN in floating columns, as ``missing <column>``."""
     exprs = []
     for field in df.schema.fields:
         c = F.col(field.name)
         miss = c.isNull()
         if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
             miss = miss | F.isnan(c)
-        exprs.append(F.count_if(miss).alias(field.name))
-    wide = df.agg(*exprs)
-    stack = ", ".join(f"'{f.name}', `{f.name}`" for f in df.schema.fields)
-    return wide.selectExpr(f"stack({len(df.columns)}, {stack}) as (column_name, missing)")
+        exprs.append(F.count_if(miss).alias(f"missing {field.name}"))
+    return exprs
+
+
+def null_counts(df: DataFrame) -> DataFrame:
+    """Missing values per column, in one scan."""
+    stack = ", ".join(f"'{c}', `missing {c}`" for c in df.columns)
+    return df.agg(*missing_values(df)).selectExpr(f"stack({len(df.columns)}, {stack}) as (column_name, missing)")
 
 
 def duplicate_count(df: DataFrame, cols: tuple[str, ...] = ("device_id", *READING_VALUES)

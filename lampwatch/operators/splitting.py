@@ -27,8 +27,11 @@ def _hash(seed: int, purpose: str, keys: tuple[str, ...]) -> F.Column:
 
 
 def rank_within_class(df: DataFrame, label: str, seed: int, purpose: str,
-                      keys: tuple[str, ...] = KEYS, out: str = "_rank") -> DataFrame:
-    """Add ``out``: each row's 1-based rank inside its class in seeded-hash order."""
+                      keys: tuple[str, ...] = KEYS) -> tuple[DataFrame, DataFrame]:
+    """Each row with its 1-based ``_rank`` inside its class in seeded-hash order.
+
+    Also returns the classes with their row counts ``n_label``, from the same scan.
+    """
     h = _hash(seed, purpose, keys)
     tagged = (df.withColumn("_h", h)
               .withColumn("_b", F.shiftrightunsigned(F.col("_h"), 64 - BUCKET_BITS)))
@@ -37,23 +40,20 @@ def rank_within_class(df: DataFrame, label: str, seed: int, purpose: str,
     offsets = counts.select(label, "_b", F.coalesce(F.sum("_c").over(earlier), F.lit(0))
                             .alias("_before"))
     inside = Window.partitionBy(label, "_b").orderBy("_h", *keys)
-    return (tagged.join(offsets, [label, "_b"])
-            .withColumn(out, F.col("_before") + F.row_number().over(inside))
-            .drop("_h", "_b", "_before"))
+    ranked = (tagged.join(offsets, [label, "_b"])
+              .withColumn("_rank", F.col("_before") + F.row_number().over(inside))
+              .drop("_h", "_b", "_before"))
+    return ranked, counts.groupBy(label).agg(F.sum("_c").alias("n_label"))
 
 
-def class_quotas(df: DataFrame, label: str, second_frac: float) -> DataFrame:
+def quotas_of(per_class: DataFrame, label: str, second_frac: float) -> DataFrame:
     """(label, n_label, quota): seats of the first side per class.
 
-    The first side gets ``n - ceil(second_frac * n)`` rows.  Each class gets
+    ``per_class`` has the classes with their row counts ``n_label``.  The first side
+    gets ``n - ceil(second_frac * n)`` rows.  Each class gets
     ``floor(seats * n_label / n)`` and the leftover seats go one each to the
     classes with the largest fractional remainders (ties: label ascending).
     """
-    return quotas_of(df.groupBy(label).agg(F.count(F.lit(1)).alias("n_label")), label, second_frac)
-
-
-def quotas_of(per_class: DataFrame, label: str, second_frac: float) -> DataFrame:
-    """``class_quotas`` from a table of classes and their row counts ``n_label``."""
     total = per_class.agg(F.sum("n_label").alias("n"))
     seats = (F.col("n") - F.ceil(F.lit(float(second_frac)) * F.col("n"))).cast("long")
     with_total = (per_class.withColumn("_k", F.lit(1))
@@ -72,8 +72,8 @@ def stratified_assign(df: DataFrame, label: str, second_frac: float, seed: int =
                       purpose: str = "split", first: str = "train", second: str = "test",
                       keys: tuple[str, ...] = KEYS, out: str = "split") -> DataFrame:
     """Add ``out`` = ``first`` or ``second`` with exact per-class sizes."""
-    quotas = class_quotas(df, label, second_frac).select(label, "quota")
-    ranked = rank_within_class(df, label, seed, purpose, keys)
+    ranked, per_class = rank_within_class(df, label, seed, purpose, keys)
+    quotas = quotas_of(per_class, label, second_frac).select(label, "quota")
     return (ranked.join(quotas, label)
             .withColumn(out, F.when(F.col("_rank") <= F.col("quota"), F.lit(first))
                         .otherwise(F.lit(second)))
@@ -89,33 +89,41 @@ def stratified_split(df: DataFrame, label: str = "label", test: float = 0.2, see
 def three_way_split(df: DataFrame, label: str = "next_period_class", seed: int = 42,
                     held_out: float = 0.3, test_of_held_out: float = 0.5,
                     keys: tuple[str, ...] = KEYS) -> DataFrame:
-    """70/15/15 train/validation/test, both steps stratified on ``label``."""
-    step1 = stratified_assign(df, label, held_out, seed, "three_way/1", "train", "rest",
-                              keys=keys)
-    train = step1.filter(F.col("split") == "train")
-    rest = stratified_assign(step1.filter(F.col("split") == "rest").drop("split"), label,
-                             test_of_held_out, seed, "three_way/2", "validation", "test",
-                             keys=keys)
-    return train.unionByName(rest)
+    """70/15/15 train/validation/test, both steps stratified on ``label``.
+
+    One ranking serves both steps: a class's first ranks are its training rows, and
+    the quota of validation is counted from there.
+    """
+    ranked, per_class = rank_within_class(df, label, seed, "three_way", keys)
+    train = quotas_of(per_class, label, held_out)
+    left = train.select(label, (F.col("n_label") - F.col("quota")).alias("n_label"))
+    validation = quotas_of(left, label, test_of_held_out).select(label, F.col("quota").alias("_validation"))
+    quotas = train.join(validation, label).select(label, "quota", "_validation")
+    split = (F.when(F.col("_rank") <= F.col("quota"), "train")
+             .when(F.col("_rank") <= F.col("quota") + F.col("_validation"), "validation").otherwise("test"))
+    return ranked.join(quotas, label).withColumn("split", split).drop("_rank", "quota", "_validation")
 
 
 def stratified_folds(df: DataFrame, label: str = "next_period_class", k: int = 5,
                      seed: int = 42, keys: tuple[str, ...] = KEYS) -> DataFrame:
     """Add ``fold`` 0..k-1; within every class fold sizes differ by at most one."""
-    ranked = rank_within_class(df, label, seed, "folds", keys)
+    ranked, _ = rank_within_class(df, label, seed, "folds", keys)
     return ranked.withColumn("fold", F.pmod(F.col("_rank") - 1, F.lit(k)).cast("int")).drop("_rank")
 
 
-def split_duplicate_audit(train: DataFrame, test: DataFrame, cols: list[str]) -> DataFrame:
+def side_counts(assigned: DataFrame, cols: list[str]) -> DataFrame:
+    """Each distinct combination of ``cols`` with its rows in train and in test.
+
+    All audits below follow from this one grouping (NULL equals NULL).
+    """
+    side = lambda name: F.count_if(F.col("split") == name)
+    return assigned.groupBy(*cols).agg(side("train").alias("n_train"), side("test").alias("n_test"))
+
+
+def split_duplicate_audit(counts: DataFrame) -> DataFrame:
     """Repeated rows across train plus test (repeats inside one side count too)."""
-    both = train.select(*cols).unionByName(test.select(*cols))
-    groups = both.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-    return (groups.agg(F.sum("_n").alias("n_rows"), F.count(F.lit(1)).alias("_d"))
-            .select(F.coalesce(F.col("n_rows"), F.lit(0)).cast("long").alias("n_rows"),
-                    F.coalesce(F.col("n_rows") - F.col("_d"), F.lit(0)).cast("long")
-                    .alias("n_duplicates"))
-            .withColumn("pct", F.try_divide(F.lit(100.0) * F.col("n_duplicates"),
-                                            F.col("n_rows"))))
+    return split_leakage_audit(counts).select(
+        (F.col("train_rows") + F.col("test_rows")).alias("n_rows"), "n_duplicates", "pct")
 
 
 def dedupe_test_split(test: DataFrame, cols: list[str]) -> DataFrame:
@@ -123,27 +131,25 @@ def dedupe_test_split(test: DataFrame, cols: list[str]) -> DataFrame:
     return test.select(*cols).distinct()
 
 
-def split_overlap(train: DataFrame, test: DataFrame, cols: list[str]) -> DataFrame:
+def split_overlap(counts: DataFrame) -> DataFrame:
     """Distinct combinations present on both sides, and the leakage flag."""
-    common = train.select(*cols).intersect(test.select(*cols))
-    return (common.agg(F.count(F.lit(1)).alias("overlap_rows"))
-            .withColumn("leakage", F.col("overlap_rows") > 0))
+    return split_leakage_audit(counts).select("overlap_rows", "leakage")
 
 
-def remove_leaked_rows(test: DataFrame, train: DataFrame, cols: list[str]) -> DataFrame:
-    """Distinct test combinations that match no train row (NULL equals NULL)."""
-    return test.select(*cols).subtract(train.select(*cols))
+def remove_leaked_rows(counts: DataFrame) -> DataFrame:
+    """Distinct test combinations that match no train row."""
+    return counts.filter("n_test > 0 and n_train = 0").drop("n_train", "n_test")
 
 
-def split_leakage_audit(train: DataFrame, test: DataFrame, cols: list[str]) -> DataFrame:
+def split_leakage_audit(counts: DataFrame) -> DataFrame:
     """Sizes, duplicates, overlap and leak-free test size in one row."""
-    sizes = (train.agg(F.count(F.lit(1)).alias("train_rows")).withColumn("_k", F.lit(1))
-             .join(test.agg(F.count(F.lit(1)).alias("test_rows")).withColumn("_k", F.lit(1)), "_k"))
-    dup = split_duplicate_audit(train, test, cols).select("n_duplicates", "pct")
-    over = split_overlap(train, test, cols)
-    clean = remove_leaked_rows(test, train, cols).agg(F.count(F.lit(1)).alias("clean_test_rows"))
-    out = sizes
-    for part in (dup, over, clean):
-        out = out.join(part.withColumn("_k", F.lit(1)), "_k")
-    return out.select("train_rows", "test_rows", "n_duplicates", "pct", "overlap_rows",
-                      "clean_test_rows", "leakage")
+    n = F.coalesce(F.sum(F.col("n_train") + F.col("n_test")), F.lit(0))
+    in_train, in_test = F.col("n_train") > 0, F.col("n_test") > 0
+    return (counts.agg(F.coalesce(F.sum("n_train"), F.lit(0)).alias("train_rows"),
+                       F.coalesce(F.sum("n_test"), F.lit(0)).alias("test_rows"),
+                       (n - F.count_if(in_train | in_test)).alias("n_duplicates"),
+                       F.count_if(in_train & in_test).alias("overlap_rows"),
+                       F.count_if(in_test & ~in_train).alias("clean_test_rows"))
+            .select("train_rows", "test_rows", "n_duplicates",
+                    F.try_divide(100.0 * F.col("n_duplicates"), F.col("train_rows") + F.col("test_rows")).alias("pct"),
+                    "overlap_rows", "clean_test_rows", (F.col("overlap_rows") > 0).alias("leakage")))

@@ -9,8 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from lampwatch.operators import (analytics, cleaning, features, labeling, monitoring, quality,
@@ -27,18 +26,22 @@ def cleaning_job(raw: DataFrame, out_dir: str) -> DataFrame:
     """Report missing values, duplicates, range and level violations; store the
     cleaned readings and the cleaning summary.
 
-    The raw input is persisted (memory, then disk) while the reports run, so
-    they share one read of the table; it is released at the end.
+    Missing values are counted while the raw rows pass by on their way to the
+    cleaned table, and duplicates are the rows that didn't arrive there.
     """
-    raw = raw.persist(StorageLevel.MEMORY_AND_DISK)
-    _store(quality.null_counts(raw), out_dir, "report_missing")
-    _store(quality.duplicate_count(raw), out_dir, "report_duplicates")
+    spark = raw.sparkSession
+    seen = Observation()
+    counted = raw.observe(seen, F.count(F.lit(1)).alias("rows"), *quality.missing_values(raw))
+    cleaned = _store(cleaning.clean_readings(counted), out_dir, "cleaned")
+    rows = seen.get["rows"]
+    _store(spark.createDataFrame([(c, seen.get[f"missing {c}"]) for c in raw.columns],
+                                 "column_name string, missing bigint"), out_dir, "report_missing")
+    _store(spark.createDataFrame([(rows, rows - cleaned.count())], "n_rows bigint, n_duplicates bigint"),
+           out_dir, "report_duplicates")
     _store(quality.range_violations(raw), out_dir, "report_range_violations")
     _store(quality.voltage_level_audit(raw).filter(~F.col("allowed")), out_dir,
            "report_off_level_voltages")
-    cleaned = _store(cleaning.clean_readings(raw), out_dir, "cleaned")
     _store(analytics.cleaning_summary(raw, cleaned), out_dir, "report_summary")
-    raw.unpersist()
     return cleaned
 
 
@@ -69,10 +72,10 @@ def split_job(labelled: DataFrame, out_dir: str, seed: int = 42) -> DataFrame:
             .select("_k.device_id", "_k.seq", *SPLIT_COLUMNS, F.lit("test").alias("split")))
     train = _store(train.select("device_id", "seq", *SPLIT_COLUMNS, "split"), out_dir, "train")
     test = _store(test, out_dir, "test")
-    _store(splitting.split_duplicate_audit(train, test, SPLIT_COLUMNS), out_dir,
-           "report_duplicates")
-    _store(splitting.split_overlap(train, test, SPLIT_COLUMNS), out_dir, "report_overlap")
     both = train.unionByName(test)
+    counts = _store(splitting.side_counts(both, SPLIT_COLUMNS), out_dir, "side_counts")
+    _store(splitting.split_duplicate_audit(counts), out_dir, "report_duplicates")
+    _store(splitting.split_overlap(counts), out_dir, "report_overlap")
     _store(both.groupBy("split", "label").agg(F.count(F.lit(1)).alias("n")), out_dir,
            "report_sizes")
     return both
@@ -82,11 +85,13 @@ AUDIT_COLUMNS = ["light_intensity", "voltage", "label_numeric", "label"]
 
 
 def leakage_audit_job(assigned: DataFrame, out_dir: str) -> DataFrame:
-    """Store the leak-free test rows and return the one-row audit."""
-    train = assigned.filter(F.col("split") == "train")
-    test = assigned.filter(F.col("split") == "test")
-    _store(splitting.remove_leaked_rows(test, train, AUDIT_COLUMNS), out_dir, "test_clean")
-    return _store(splitting.split_leakage_audit(train, test, AUDIT_COLUMNS), out_dir, "audit")
+    """Store the leak-free test rows and return the one-row audit.
+
+    The split is read once, to count each combination of values on both sides.
+    """
+    counts = _store(splitting.side_counts(assigned, AUDIT_COLUMNS), out_dir, "side_counts")
+    _store(splitting.remove_leaked_rows(counts), out_dir, "test_clean")
+    return _store(splitting.split_leakage_audit(counts), out_dir, "audit")
 
 
 def outcome_job(log: DataFrame, out_dir: str) -> DataFrame:

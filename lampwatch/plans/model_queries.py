@@ -53,7 +53,8 @@ def index_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 def standardize_features(spark: SparkSession, folder: str) -> DataFrame:
     """Every forecast feature of every row, scaled with training statistics."""
-    split = _forecast_split(spark, folder).cache()
+    split = files.load_or_build(spark, os.path.join(new_work_dir(spark, "standardize"), "split"),
+                                lambda: _forecast_split(spark, folder))
     scaler = models.Scaler.fit(split.filter(F.col("split") == "train"), list(FE.FORECAST_FEATURES))
     return models.standardize_long(split, scaler)
 
@@ -67,6 +68,7 @@ def _fit_one(spark: SparkSession, folder: str, which: str) -> DataFrame:
         model, name = models.fit_decision_tree(train), TR.TREE
     else:
         model, name = models.fit_logistic(train, n_rows=n), TR.LOGISTIC
+    train.unpersist()
     test = models.assemble(data.scaled.filter(F.col("split") == "test"), data.features)
     p = models.predict_with_probabilities(model, test, data.classes, name)
     return p.select("device_id", "seq", F.col("target").alias("actual"), "prediction",
@@ -107,8 +109,7 @@ def knn_classify(spark: SparkSession, folder: str) -> DataFrame:
 def cross_validate(spark: SparkSession, folder: str) -> DataFrame:
     """Five-fold accuracy of each forecast model over the scaled training rows."""
     data = _forecast_data(spark, folder, "cross-validate")
-    folded = data.train_scaled.join(data.folds, ["device_id", "seq"])
-    return TR.cross_validate(folded, data.classes, data.features, 5, 2, 0.1, 2000, "multinomial",
+    return TR.cross_validate(data.folded(), data.classes, data.features, 5, 2, 0.1, 2000, "multinomial",
                              7, "distance", TR.KNN_FORECAST)
 
 

@@ -241,9 +241,8 @@ def stratified_split(spark: SparkSession, folder: str) -> DataFrame:
         "device_id", "seq", "label", "split")
 
 
-def _audit_sides(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    s = splitting.stratified_split(labelled(spark, folder))
-    return (s.filter(F.col("split") == "train"), s.filter(F.col("split") == "test"))
+def _audit_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return splitting.side_counts(splitting.stratified_split(labelled(spark, folder)), AUDIT_COLUMNS)
 
 
 def prepare_split(spark: SparkSession, folder: str) -> DataFrame:
@@ -251,29 +250,22 @@ def prepare_split(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.split_job(labelled(spark, folder), new_work_dir(spark, "split"))
 
 
-def _prepared_sides(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    s = splitting.stratified_split(split_input(spark, folder))
-    return (s.filter(F.col("split") == "train"), s.filter(F.col("split") == "test"))
-
-
 def split_duplicate_audit(spark: SparkSession, folder: str) -> DataFrame:
-    train, test = _audit_sides(spark, folder)
-    return splitting.split_duplicate_audit(train, test, AUDIT_COLUMNS)
+    return splitting.split_duplicate_audit(_audit_counts(spark, folder))
 
 
 def dedupe_test_split(spark: SparkSession, folder: str) -> DataFrame:
-    _, test = _prepared_sides(spark, folder)
-    return splitting.dedupe_test_split(test, SPLIT_COLUMNS)
+    assigned = splitting.stratified_split(split_input(spark, folder))
+    return splitting.dedupe_test_split(assigned.filter(F.col("split") == "test"), SPLIT_COLUMNS)
 
 
 def split_overlap(spark: SparkSession, folder: str) -> DataFrame:
-    train, test = _prepared_sides(spark, folder)
-    return splitting.split_overlap(train, test, SPLIT_COLUMNS)
+    assigned = splitting.stratified_split(split_input(spark, folder))
+    return splitting.split_overlap(splitting.side_counts(assigned, SPLIT_COLUMNS))
 
 
 def remove_leaked_rows(spark: SparkSession, folder: str) -> DataFrame:
-    train, test = _audit_sides(spark, folder)
-    return splitting.remove_leaked_rows(test, train, AUDIT_COLUMNS)
+    return splitting.remove_leaked_rows(_audit_counts(spark, folder))
 
 
 def split_leakage_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -298,12 +290,10 @@ def stage_audit(spark: SparkSession, folder: str) -> DataFrame:
     raw = tables.readings(spark, folder)
     c = cleaning.clean_readings(raw)
     split = prepare_split(spark, folder)
-    side_columns = [c for c in split.columns if c != "split"]
     stages = {
         "raw": raw, "cleaned": c, "labelled": labeling.label_readings(c),
         "features": features.build_features(c), "forecast": features.future_class_target(c),
-        "train": split.filter(F.col("split") == "train").select(*side_columns),
-        "test": split.filter(F.col("split") == "test").select(*side_columns),
+        "train": split.filter(F.col("split") == "train"), "test": split.filter(F.col("split") == "test"),
     }
     return quality.stage_audit(stages)
 

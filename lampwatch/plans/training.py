@@ -187,6 +187,7 @@ def cross_validate(folded: DataFrame, classes: list[str], feats: list[str], k_fo
 
     with ThreadPoolExecutor(max_workers=max(1, min(parallelism, k_folds))) as pool:
         accs = [frame for frames in pool.map(one_fold, range(k_folds)) for frame in frames]
+    folded.unpersist()
     others = F.filter(F.sequence(F.lit(0), F.lit(k_folds - 1)), lambda g: g != F.col("fold"))
     knn_train = folded.withColumn("grp", F.explode(others)).drop("fold")
     knn_queries = folded.withColumnRenamed("fold", "grp")
@@ -210,21 +211,31 @@ class ForecastData:
     """The forecast table split, folded and scaled with training statistics."""
 
     split: DataFrame
-    folds: DataFrame
     scaled: DataFrame
     train: DataFrame
     classes: list[str]
     scaler: models.Scaler
     features: list[str]
+    folder: str
+    seed: int
 
     @property
     def train_scaled(self) -> DataFrame:
         return self.scaled.filter(F.col("split") == "train")
 
+    def folded(self) -> DataFrame:
+        """The scaled training rows with their ``fold``, which is stored when first asked for."""
+        rows = load_or_build(self.split.sparkSession, os.path.join(self.folder, "split"))
+        folds = load_or_build(self.split.sparkSession, os.path.join(self.folder, "folds"),
+                              lambda: splitting.stratified_folds(
+                                  rows.filter(F.col("split") == "train").select(*KEYS, "target"),
+                                  "target", 5, self.seed).select(*KEYS, "fold"))
+        return self.train_scaled.join(folds, list(KEYS))
+
 
 def prepare_forecast(cleaned: DataFrame, out_dir: str, horizon: int = 3, seed: int = 42,
                      split_incomplete: bool = False) -> ForecastData:
-    """Build (or reuse) the stored forecast table, its split and folds, and scale it.
+    """Build (or reuse) the stored forecast table and its split, and scale it.
 
     Rows with a missing feature are dropped before the split.  With
     ``split_incomplete`` they are dropped after it, so the sides are those of a
@@ -239,19 +250,14 @@ def prepare_forecast(cleaned: DataFrame, out_dir: str, horizon: int = 3, seed: i
     rows = forecast.withColumnRenamed("next_period_class", "target")
     if not split_incomplete:
         rows = present(rows, feats)
-    with _phase("split and folds"):
+    with _phase("split"):
         split = load_or_build(spark, os.path.join(out_dir, "split"),
                               lambda: splitting.three_way_split(rows, "target", seed))
-        folds = load_or_build(spark, os.path.join(out_dir, "folds"),
-                              lambda: splitting.stratified_folds(
-                                  split.filter(F.col("split") == "train").select(*KEYS, "target"),
-                                  "target", 5, seed).select(*KEYS, "fold"))
     train = split.filter(F.col("split") == "train")
     classes = [r.label for r in models.index_labels(train, "target").orderBy("code").collect()]
     scaler = models.Scaler.fit(train, feats)
     split, train = present(split, feats), present(train, feats)
-    scaled = scaler.transform(split).cache()
-    return ForecastData(split, folds, scaled, train, classes, scaler, feats)
+    return ForecastData(split, scaler.transform(split), train, classes, scaler, feats, out_dir, seed)
 
 
 def labelled_index(train_scaled: DataFrame, feats: list[str], k: int) -> knn.NeighbourIndex:
@@ -287,7 +293,6 @@ def forecast_bundle(cleaned: DataFrame, out_dir: str) -> Bundle:
         return Bundle.load(spark, path)
     data = prepare_forecast(cleaned, out_dir)
     fit_forecast_bundle(data).save(path)
-    data.scaled.unpersist()
     return Bundle.load(spark, path)
 
 
@@ -315,7 +320,7 @@ def train_forecast(cleaned: DataFrame, out_dir: str, horizon: int = 3, seed: int
     val = preds.filter(F.col("split") == "validation")
     cm = evaluation.confusion_matrix(test).cache()
     with _phase("cross-validation"):
-        cv = cross_validate(train_s.join(data.folds, list(KEYS)), classes, feats, 5, 2, 0.1,
+        cv = cross_validate(data.folded(), classes, feats, 5, 2, 0.1,
                             2000, "multinomial", 7, "distance", KNN_FORECAST)
         cv = cv.cache()
         cv.count()
@@ -346,7 +351,6 @@ def train_forecast(cleaned: DataFrame, out_dir: str, horizon: int = 3, seed: int
         bundle.save(os.path.join(out_dir, "bundle"))
         _write_registry_rows(spark, metrics, "forecast", "fleet", data.train, data.split, imp,
                          os.path.join(out_dir, "registry"), run_id or int(time.time() * 1000))
-    data.scaled.unpersist()
     preds.unpersist()
     cm.unpersist()
     cv.unpersist()

@@ -66,11 +66,12 @@ def test_labels_targets_and_splits(session_rows):
 def test_split_audits_of_the_session(session_rows):
     labelled = labeling.label_readings(cleaning.clean_readings(session_rows))
     s = splitting.stratified_split(labelled).cache()
-    train, test = s.filter("split = 'train'"), s.filter("split = 'test'")
+    test = s.filter("split = 'test'")
     cols = ["light_intensity", "voltage", "label_numeric", "label"]
-    dup = splitting.split_duplicate_audit(train, test, cols).first()
+    counts = splitting.side_counts(s, cols)
+    dup = splitting.split_duplicate_audit(counts).first()
     assert (dup.n_rows, dup.n_duplicates) == (150, 148)
     assert dup.pct == pytest.approx(98.666667, abs=1e-5)
     assert splitting.dedupe_test_split(test, cols).count() == 2
-    assert splitting.split_overlap(train, test, cols).first().overlap_rows == 2
-    assert splitting.remove_leaked_rows(test, train, cols).count() == 0
+    assert splitting.split_overlap(counts).first().overlap_rows == 2
+    assert splitting.remove_leaked_rows(counts).count() == 0
