@@ -4,13 +4,17 @@ The words of each source are summed, every source gets a share of all words by i
 weight, and the ratio of share to size is its repetition rate.  A document comes
 out floor(rate) times, plus once more with a probability equal to the fraction.
 
-The draw for the extra copy is a hash of the document: hash buckets lie on a ring,
-and an arc of it wins.  The arc begins where its words come closest to what the
-fraction asks for, which has nothing to do with a document's content.
+The draw for the extra copy is a hash of the document.  A source's documents fall into
+hash buckets, and those with the most words draw first.  After each draw the chance of
+the others rises or falls to make up for it, in such a way that it stays the same on
+average.  So each document wins with a probability equal to the fraction, however long
+it is, and short documents settle what long ones left open.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -56,43 +60,60 @@ def _bucket(docs: DataFrame, seed: int) -> Column:
 def _measure(docs: DataFrame, seed: int) -> DataFrame:
     """The size and bucket of each document, stored without its text."""
     size = F.coalesce(F.regexp_count(docs["text"].cast("string"), F.lit(WORD)), F.lit(0)).cast("long")
-    narrow = docs.select(docs["doc_id"].cast("long").alias("doc_id"), docs["source"].alias("source"),
+    narrow = docs.select(docs["doc_id"].cast("long").alias("doc_id"), docs["source"].cast("string").alias("source"),
                          size.alias("size"), _bucket(docs, seed).alias("bucket"))
     return stored(narrow, new_work_dir(docs.sparkSession, "mixing"), "sizes")
 
 
-def _rates(sizes: DataFrame, weights: tuple[int, ...], max_rate: int) -> DataFrame:
-    """Per source: whole copies of each document, and the arc of buckets that gets one more."""
+def _rates(sizes: DataFrame, weights: tuple[int, ...], max_rate: int, seed: int) -> DataFrame:
+    """Per source: whole copies of each document, and the buckets that get one more."""
     buckets = sizes.groupBy("source", "bucket").agg(F.sum("size").alias("words"))
     totals = source_targets(buckets.groupBy("source").agg(F.sum("words").alias("source_size")), weights, max_rate)
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     totals = (totals.withColumn("whole", F.floor(rate).cast("int"))
               .withColumn("extra", F.col("target") - F.col("whole") * F.col("source_size"))
               .withColumnRenamed("source", "of"))
-    up_to = F.sum("words").over(Window.partitionBy("source").orderBy("bucket"))
-    ring = (buckets.withColumn("after", up_to).withColumn("before", F.col("after") - F.col("words"))
-            .join(totals.select("of", "source_size", "extra"), F.col("source").eqNullSafe(F.col("of"))))
-    # On a line of words, two laps long: where each bucket ends, and where an arc from each bucket should.
-    point = lambda words, end, start: F.struct(
-        words.cast("double").alias("words"), end.cast("long").alias("end"), start.cast("long").alias("start"))
-    before, bucket, none = F.col("before"), F.col("bucket"), F.lit(None)
-    points = ring.select("source", F.inline(F.array(
-        point(before, bucket, none), point(before + F.col("source_size"), bucket + BUCKETS, none),
-        point(before + F.col("extra"), none, bucket))))
-    so_far = Window.partitionBy("source").orderBy("words", F.col("start").asc_nulls_first(), "end").rowsBetween(
-        Window.unboundedPreceding, 0)
-    ends = F.when(F.col("end").isNotNull(), F.struct(F.col("words").alias("at"), "end"))
-    arcs = (points.withColumn("last", F.last(ends, ignorenulls=True).over(so_far)).filter("start is not null")
-            .groupBy("source").agg(F.min(F.struct((F.col("words") - F.col("last.at")).alias("missing"), "start",
-                                                  F.col("last.end").alias("end"))).alias("arc"))
-            .select(F.col("source").alias("arc_of"), F.col("arc.start").alias("start"),
-                    (F.col("arc.end") - F.col("arc.start")).alias("length")))
-    return (totals.join(arcs, F.col("of").eqNullSafe(F.col("arc_of")))
-            .select("of", "source_size", "target", "whole", "start", "length"))
+    draw = F.pmod(F.xxhash64(F.lit(seed), F.lit("draw"), "source", "bucket"), F.lit(1 << 30)) / (1 << 30)
+    drawn = (buckets.join(totals.select("of", F.try_divide("extra", "source_size").alias("fraction")),
+                          F.col("source").eqNullSafe(F.col("of")))
+             .select("source", "bucket", "words", F.coalesce("fraction", F.lit(0.0)).alias("fraction"), draw.alias("draw"))
+             .groupBy("source").applyInPandas(_winners, "source string, winners array<long>"))
+    return (totals.join(drawn.withColumnRenamed("source", "winners_of"), F.col("of").eqNullSafe(F.col("winners_of")))
+            .select("of", "source_size", "target", "whole", "winners"))
+
+
+def draw_buckets(words: np.ndarray, fraction: float, draws: np.ndarray) -> np.ndarray:
+    """Choose each bucket with the same chance, so that the chosen ones hold that share of all words.
+
+    ``draws`` has a number from 0 to 1 for each bucket.
+    """
+    chosen, chance, left = np.zeros(len(words), bool), fraction, words.sum()
+    for i in np.argsort(-words, kind="stable"):
+        chosen[i] = draws[i] < chance
+        rest = left - words[i]
+        if 0 < chance < 1 and rest > 0:
+            # What the others need on average after a loss and after a win, as far as a chance can go.
+            after_loss = min(chance * left / rest, chance / (1 - chance), 1)
+            after_win = 1 - (1 - chance) * after_loss / chance
+            chance = after_win if chosen[i] else after_loss
+        left = rest
+    return chosen
+
+
+def _winners(buckets: pd.DataFrame) -> pd.DataFrame:
+    """The buckets of one source that get a copy more, as a bitmap; there are ``BUCKETS`` at most."""
+    buckets = buckets.sort_values("bucket")
+    chosen = draw_buckets(buckets["words"].to_numpy(float), float(buckets["fraction"].iloc[0]),
+                          buckets["draw"].to_numpy())
+    bits = np.zeros(BUCKETS, np.uint8)
+    bits[buckets["bucket"].to_numpy()[chosen]] = 1
+    bitmap = np.packbits(bits, bitorder="little").view(np.int64)
+    return pd.DataFrame({"source": [buckets["source"].iloc[0]], "winners": [bitmap.tolist()]})
 
 
 def _copies(bucket: Column) -> Column:
-    return F.col("whole") + F.when(F.pmod(bucket - F.col("start"), F.lit(BUCKETS)) < F.col("length"), 1).otherwise(0)
+    word = F.get("winners", F.shiftright(bucket, 6).cast("int"))
+    return F.col("whole") + F.getbit(word, (bucket % 64).cast("int")).cast("int")
 
 
 def mixture(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_rate: int = MAX_RATE, seed: int = 0) -> DataFrame:
@@ -104,7 +125,7 @@ def mixture(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_rate: int =
     and text share their draw, and reruns agree.
     """
     sizes = _measure(docs, seed)
-    rates = _rates(sizes, weights, max_rate)
+    rates = _rates(sizes, weights, max_rate, seed)
     return (sizes.join(rates, F.col("source").eqNullSafe(F.col("of")))
             .select("doc_id", "size", "source_size", "target",
                     _copies(F.col("bucket")).alias("copies")))
@@ -113,7 +134,7 @@ def mixture(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_rate: int =
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_rate: int = MAX_RATE,
                 seed: int = 0) -> DataFrame:
     """The mix itself: the rows of ``docs``, each as often as ``mixture`` says."""
-    rates = _rates(_measure(docs, seed), weights, max_rate)
+    rates = _rates(_measure(docs, seed), weights, max_rate, seed)
     rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"),
                        _bucket(docs, seed).alias("bucket"))
     taken = rows.join(rates, F.col("row.source").eqNullSafe(F.col("of")))

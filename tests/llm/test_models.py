@@ -116,3 +116,15 @@ def test_pipeline(spark, medium, documents, odd_rows):
     result = corpus_pipeline.run(spark, medium)
     empty = result.filter("size(ids) = 0").count()  # texts whose every line others keep
     assert result.count() > 500 and empty < 50
+
+
+def test_pipeline_keeps_documents_without_ids_and_one_of_equal_rows(spark, documents, tmp_path):
+    """Made-up documents: two without an id, one of them twice, two that share an id, and a bad one."""
+    text = lambda name: " ".join(f"{name}{i}" for i in range(40))
+    docs = documents([(None, text("a")), (None, text("b")), (None, text("b")), (1, text("c")), (1, text("d")), (2, "bad"), (3, None)])
+    good = corpus_pipeline.keep_good_texts(spark, docs, "")
+    assert Counter(r.text[:2] for r in good.collect()) == {"a0": 1, "b0": 2, "c0": 1, "d0": 1}
+    single = corpus_pipeline.keep_one_of_each_group(spark, good, "")
+    assert Counter((r.doc_id, r.text[:2]) for r in single.collect()) == {(None, "a0"): 1, (None, "b0"): 1, (1, "c0"): 1, (1, "d0"): 1}
+    docs.limit(0).write.parquet(str(tmp_path / "documents.parquet"))
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0

@@ -4,6 +4,7 @@ import hashlib
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -69,7 +70,6 @@ def test_near_duplicates_odd_rows(documents, odd_rows):
 
 
 def test_blocks_cover_every_pair():
-    import numpy as np
     nodes = np.arange(50, dtype=np.int64)
     row, unit = near_duplicates.block_pairs(nodes, np.full(50, 4))
     together = {(a, b) for u in set(unit) for a in row[unit == u] for b in row[unit == u]}
@@ -188,3 +188,27 @@ def test_fingerprints_of_odd_texts(documents, odd_rows):
     assert document_fingerprints(documents([(1, "the only text")])).count() == 1
     same = fingerprints([b"some text of a few words", b"some text of a few words", b""])
     assert likeness(same[:1], same[1:2])[0] == 1
+
+
+def test_extra_copies_are_a_fair_draw(documents):
+    """Of 600 equal sources each has one long document, which must not win or lose by its length."""
+    rows = [(100 * s + i, " ".join(["w"] * (60 if i == 0 else 4)), f"s{s:03}") for s in range(600) for i in range(11)]
+    found = mixing.mixture(documents(rows)).collect()
+    assert max(r["copies"] for r in found) <= mixing.MAX_RATE
+    for third in range(3):  # sources of equal weight share their rate
+        mine = [r for r in found if r.doc_id // 100 % 3 == third]
+        rate = mine[0].target / mine[0].source_size
+        long = [r["copies"] for r in mine if r["size"] == 60]
+        short = [r["copies"] for r in mine if r["size"] == 4]
+        assert sum(long) / len(long) == pytest.approx(rate, abs=0.12)
+        assert sum(short) / len(short) == pytest.approx(rate, abs=0.12)
+
+
+def test_long_documents_win_as_often_as_short_ones():
+    """300 words are missing of 1,000; one document has 600.  The words taken stay near, save for that one."""
+    words = np.array([600.0, *[10.0] * 40, 0.0])
+    rng = np.random.default_rng(0)
+    runs = np.array([mixing.draw_buckets(words, 0.3, rng.random(42)) for _ in range(4000)])
+    assert runs.mean(axis=0) == pytest.approx(0.3, abs=0.04)
+    even = np.array([mixing.draw_buckets(words[1:], 0.3, rng.random(41)) @ words[1:] for _ in range(200)])
+    assert (abs(even - 120) <= 10).all()
