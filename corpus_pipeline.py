@@ -21,8 +21,11 @@ from lampwatch.sources.tables import read_table
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules reject."""
-    return _with_ids(docs, quality_rules(docs).filter("kept"))
+    """Drop the documents that the quality rules reject; equal texts share their verdict."""
+    text = F.xxhash64(docs["text"])
+    good = quality_rules(docs.select(text.alias("doc_id"), docs["text"])).filter("kept")
+    good = good.select(F.col("doc_id").alias("good_text")).distinct()
+    return docs.join(good, text == F.col("good_text"), "left_semi")
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,8 +34,15 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
-    return _with_ids(docs, near_duplicates(docs).filter("kept"))
+    """Keep one document of each group of near-duplicates, and one of several equal rows.
+
+    Rows are numbered for this, as their ids may be missing or repeated.
+    """
+    numbered = docs.select(F.monotonically_increasing_id().alias("number"), F.struct(*[docs[c] for c in docs.columns]).alias("row"))
+    numbered = stored(numbered, new_work_dir(spark, "corpus"), "numbered")
+    groups = near_duplicates(numbered.select(F.col("number").alias("doc_id"), F.col("row.text").alias("text")))
+    kept = groups.filter("kept").select(F.col("doc_id").alias("number"))
+    return numbered.join(kept, "number", "left_semi").select("row.*")
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,12 +55,6 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return decode_documents(encode_documents(docs))
 
 
-def _with_ids(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is chosen; rows without an id go."""
-    ids = chosen.select(F.col("doc_id").alias("chosen_id")).distinct()
-    return docs.join(ids, docs["doc_id"] == F.col("chosen_id"), "left_semi")
-
-
 STAGES = [
     ("quality rules", keep_good_texts),
     ("line dedup", drop_shared_lines),
@@ -61,7 +65,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of a data folder."""
+    """Apply all stages to the documents of a data folder.
+
+    A document counts by its text: it may lack an id or share it with others.  One
+    without a text is too short for the quality rules and goes, and of equal rows one
+    stays until the mix repeats it.  An empty table gives an empty result.
+    """
     docs = read_table(spark, sf_dir, "documents")
     folder = new_work_dir(spark, "corpus")
     for number, (_, stage) in enumerate(STAGES):
