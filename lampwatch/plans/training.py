@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lampwatch.operators import evaluation, features as FE, knn, models, registry, splitting
+from lampwatch.session import new_work_dir
 from lampwatch.sources.files import load_or_build, path_exists
 
 TREE, LOGISTIC, KNN_FORECAST, KNN_CURRENT = ("Decision Tree", "Logistic Regression",
@@ -95,9 +96,11 @@ class Bundle:
 
         ``rows`` hold the unscaled features; rows with a missing feature are
         skipped.  An infinite feature counts as ``FAR`` deviations from the mean.
+        The features are stored first, so that the models don't each compute them.
         """
-        base = present(rows, self.features)
-        inputs = self.scaler.transform(base.select(*keys, *self.features)).withColumns(
+        stored = load_or_build(rows.sparkSession, os.path.join(new_work_dir(rows.sparkSession, "score"), "features"),
+                               lambda: rows.select(*keys, *self.features))
+        inputs = self.scaler.transform(present(stored, self.features)).withColumns(
             {c: F.when(F.abs(F.col(c)) == float("inf"), F.signum(c) * FAR).otherwise(F.col(c))
              for c in self.features})
         scaled = models.assemble(inputs, self.features)
