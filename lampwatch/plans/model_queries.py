@@ -127,6 +127,13 @@ def retrain_and_register(spark: SparkSession, folder: str) -> DataFrame:
     return model_home.registry(spark, home, start)
 
 
+def train_ward_forecasts(spark: SparkSession, folder: str) -> DataFrame:
+    """The ward training job: per ward and model, its accuracy next to the fleet model's."""
+    run = model_home.train_wards(tables.readings(spark, folder), tables.devices(spark, folder),
+                                 tables.training_runs(spark, folder), home_dir(spark, folder))
+    return spark.read.parquet(os.path.join(run, "comparison"))
+
+
 def forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """The backtest job: weekly accuracy of models fitted on the weeks before."""
     return backtest.forecast_backtest(Q.cleaned(spark, folder), new_work_dir(spark, "backtest"))

@@ -2,7 +2,8 @@
 
 A bundle is a folder:
 
-* ``tree/`` and ``logistic/``: MLlib models (``save`` / ``load``);
+* ``tree/`` and ``logistic/``: MLlib models (``save`` / ``load``), absent if the
+  training rows hold a single class, which is then always predicted;
 * ``neighbours/``: the index of scaled training rows that the neighbour search reads;
 * ``scaler/``: per-feature mean and population deviation;
 * ``labels/``: class names with their codes;
@@ -54,8 +55,8 @@ class Bundle:
     features: list[str]
     classes: list[str]
     scaler: models.Scaler
-    tree: DecisionTreeClassificationModel
-    logistic: LogisticRegressionModel
+    tree: DecisionTreeClassificationModel | None
+    logistic: LogisticRegressionModel | None
     neighbours: knn.NeighbourIndex
     knn_weights: str
     knn_name: str
@@ -63,8 +64,9 @@ class Bundle:
 
     def save(self, path: str) -> None:
         spark = self.neighbours.cells.sparkSession
-        self.tree.write().overwrite().save(os.path.join(path, "tree"))
-        self.logistic.write().overwrite().save(os.path.join(path, "logistic"))
+        if self.tree is not None:
+            self.tree.write().overwrite().save(os.path.join(path, "tree"))
+            self.logistic.write().overwrite().save(os.path.join(path, "logistic"))
         self.neighbours.save(os.path.join(path, "neighbours"))
         self.scaler.to_frame(spark).coalesce(1).write.mode("overwrite").parquet(
             os.path.join(path, "scaler"))
@@ -82,11 +84,12 @@ class Bundle:
         meta = json.loads(spark.read.text(os.path.join(path, "meta")).first()[0])
         labels = spark.read.parquet(os.path.join(path, "labels")).orderBy("code").collect()
         metrics_path = os.path.join(path, "metrics")
+        fitted = path_exists(spark, os.path.join(path, "tree"))
         return Bundle(
             features=meta["features"], classes=[r.label for r in labels],
             scaler=models.Scaler.from_frame(spark.read.parquet(os.path.join(path, "scaler"))),
-            tree=DecisionTreeClassificationModel.load(os.path.join(path, "tree")),
-            logistic=LogisticRegressionModel.load(os.path.join(path, "logistic")),
+            tree=DecisionTreeClassificationModel.load(os.path.join(path, "tree")) if fitted else None,
+            logistic=LogisticRegressionModel.load(os.path.join(path, "logistic")) if fitted else None,
             neighbours=knn.NeighbourIndex.load(spark, os.path.join(path, "neighbours"), meta["features"], meta["knn_k"]),
             knn_weights=meta["knn_weights"], knn_name=meta["knn_name"],
             metrics=spark.read.parquet(metrics_path) if path_exists(spark, metrics_path) else None)
@@ -98,6 +101,11 @@ class Bundle:
         skipped.  An infinite feature counts as ``FAR`` deviations from the mean.
         The features are stored first, so that the models don't each compute them.
         """
+        if self.tree is None:
+            only, names = F.lit(self.classes[0]), F.array(*[F.lit(n) for n in (TREE, LOGISTIC, self.knn_name)])
+            return present(rows, self.features).select(
+                *keys, F.explode(names).alias("model"), only.alias("prediction"), F.lit(100.0).alias("confidence"),
+                F.create_map(only, F.lit(1.0)).alias("probabilities"))
         stored = load_or_build(rows.sparkSession, os.path.join(new_work_dir(rows.sparkSession, "score"), "features"),
                                lambda: rows.select(*keys, *self.features))
         inputs = self.scaler.transform(present(stored, self.features)).withColumns(
@@ -256,11 +264,16 @@ def prepare_forecast(cleaned: DataFrame, out_dir: str, horizon: int = 3, seed: i
     with _phase("split"):
         split = load_or_build(spark, os.path.join(out_dir, "split"),
                               lambda: splitting.three_way_split(rows, "target", seed))
+    return scaled_by_training(split, feats, out_dir, seed)
+
+
+def scaled_by_training(split: DataFrame, feats: list[str], folder: str, seed: int = 42) -> ForecastData:
+    """Code the labels and scale the features of split rows by what the training side holds."""
     train = split.filter(F.col("split") == "train")
     classes = [r.label for r in models.index_labels(train, "target").orderBy("code").collect()]
     scaler = models.Scaler.fit(train, feats)
     split, train = present(split, feats), present(train, feats)
-    return ForecastData(split, scaler.transform(split), train, classes, scaler, feats, out_dir, seed)
+    return ForecastData(split, scaler.transform(split), train, classes, scaler, feats, folder, seed)
 
 
 def labelled_index(train_scaled: DataFrame, feats: list[str], k: int) -> knn.NeighbourIndex:
@@ -271,8 +284,8 @@ def labelled_index(train_scaled: DataFrame, feats: list[str], k: int) -> knn.Nei
 def fit_forecast_bundle(data: ForecastData) -> Bundle:
     """Fit the three forecast models on the scaled training rows."""
     with _phase("fit tree and logistic regression"):
-        tree, logistic = fit_models(data.train_scaled, data.classes, data.features, 2, 0.1, 2000,
-                                  "multinomial")
+        tree, logistic = (None, None) if len(data.classes) == 1 else fit_models(
+            data.train_scaled, data.classes, data.features, 2, 0.1, 2000, "multinomial")
     return Bundle(data.features, data.classes, data.scaler, tree, logistic,
                   labelled_index(data.train_scaled, data.features, 7), "distance", KNN_FORECAST)
 
@@ -381,15 +394,21 @@ def _write_registry_rows(spark: SparkSession, metrics: DataFrame, task: str, sco
     n_train = train.count()
     n_test = split.filter(F.col("split") == "test").count()
     imp_map = F.create_map(*[x for f, v in importances for x in (F.lit(f), F.lit(v))])
-    (metrics.select(F.lit(run_id).cast("long").alias("run_id"), F.lit(task).alias("task"), F.lit(scope).alias("scope"),
-                    F.current_timestamp().cast("timestamp_ntz").alias("trained_at"), "model",
-                    "accuracy", "precision", "recall", "f1", "auc_roc", "tp", "tn", "fp", "fn",
-                    "validation_acc", "crossval_mean", "crossval_std",
-                    F.lit(n_train).cast("int").alias("n_train"),
-                    F.lit(n_test).cast("int").alias("n_test"),
-                    _params().alias("params"),
-                    F.when(F.col("model") == TREE, imp_map).alias("feature_importances"))
-     .write.mode("overwrite").parquet(path))
+    registry_rows(metrics.withColumns({
+        "run_id": F.lit(run_id), "scope": F.lit(scope), "n_train": F.lit(n_train), "n_test": F.lit(n_test),
+        "importances": imp_map}), task).write.mode("overwrite").parquet(path)
+
+
+def registry_rows(metrics: DataFrame, task: str) -> DataFrame:
+    """Metrics per run, scope and model in the columns of the model registry."""
+    return metrics.select(
+        F.col("run_id").cast("long").alias("run_id"), F.lit(task).alias("task"), "scope",
+        F.current_timestamp().cast("timestamp_ntz").alias("trained_at"), "model",
+        "accuracy", "precision", "recall", "f1", "auc_roc", "tp", "tn", "fp", "fn",
+        "validation_acc", "crossval_mean", "crossval_std",
+        F.col("n_train").cast("int").alias("n_train"), F.col("n_test").cast("int").alias("n_test"),
+        _params().alias("params"),
+        F.when(F.col("model") == TREE, F.col("importances")).alias("feature_importances"))
 
 
 def train_current_class(feature_table: DataFrame, out_dir: str, seed: int = 42) -> DataFrame:
