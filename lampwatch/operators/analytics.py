@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lampwatch.functions import rules as R
 from lampwatch.functions.payload import strip_ws
-from lampwatch.functions.times import week_start
+from lampwatch.functions.times import naive_micros, week_start
 
 
 def _on_pct(voltage: str = "voltage") -> F.Column:
@@ -197,3 +197,35 @@ def device_drift_report(cleaned: DataFrame) -> DataFrame:
             .withColumn("delta_mean_intensity",
                         F.col("mean_intensity") - F.first("mean_intensity").over(first))
             .withColumn("delta_pct_on", F.col("pct_on") - F.first("pct_on").over(first)))
+
+
+def lamp_burning_hours(cleaned: DataFrame, keep_alive_s: int = 60, bright: float = 70.0) -> DataFrame:
+    """Per device and date: seconds observed, with the lamp on, and on in daylight.
+
+    A reading's state holds until the device's next reading, if that comes within
+    ``keep_alive_s``; longer silence counts nowhere.  Of readings with equal times the
+    one with the largest ``seq`` counts.  Daylight is an intensity of ``bright`` or more.
+
+    Each device's day is put in order on its own, with a copy of the next day's first
+    readings, as nothing later can end one of its spans.
+    """
+    day_length = 86_400_000_000
+    keep_alive = keep_alive_s * 1_000_000
+    on = R.lamp_on("voltage")
+    state = F.struct(on.alias("on"), (on & F.coalesce(R.missing_nan("light_intensity") >= bright, F.lit(False))).alias("wasted"))
+    readings = (cleaned.filter("timestamp IS NOT NULL").groupBy("device_id", naive_micros("timestamp").alias("at"))
+                .agg(F.max_by(state, "seq").alias("state"))
+                .withColumn("day", F.floor(F.col("at") / day_length)))
+    days = F.when(F.pmod("at", F.lit(day_length)) <= keep_alive, F.array(F.col("day"), F.col("day") - 1)).otherwise(F.array("day"))
+    in_order = Window.partitionBy("device_id", "in_day").orderBy("at")
+    midnight = (F.col("day") + 1) * day_length
+    spans = (readings.withColumn("in_day", F.explode(days)).withColumn("until", F.lead("at").over(in_order))
+             .filter((F.col("day") == F.col("in_day")) & (F.col("until") - F.col("at") <= keep_alive))
+             .withColumn("part", F.explode(F.array(
+                 F.struct("day", (F.least("until", midnight) - F.col("at")).alias("micros")),
+                 F.struct((F.col("day") + 1).alias("day"), (F.col("until") - midnight).alias("micros")))))
+             .filter("part.micros > 0"))
+    seconds = lambda counted: F.sum(F.when(counted, F.col("part.micros")).otherwise(0)) / 1_000_000
+    return (spans.groupBy("device_id", F.date_add(F.lit("1970-01-01").cast("date"), F.col("part.day").cast("int")).alias("date"))
+            .agg(seconds(F.lit(True)).alias("observed_s"), seconds(F.col("state.on")).alias("on_s"),
+                 seconds(F.col("state.wasted")).alias("daylight_on_s")))

@@ -523,3 +523,16 @@ SELECT device_id, CAST(session AS INT) AS session, min(sent) AS started_at, max(
        count(*) FILTER (WHERE accepted) AS n_readings, count(*) FILTER (WHERE NOT accepted) AS n_rejected,
        100.0 * count(*) FILTER (WHERE NOT accepted) / count(*) AS pct_rejected
 FROM s GROUP BY device_id, session"""
+
+LAMP_BURNING_HOURS_SQL = f"""
+WITH {CLEAN_CTE},
+r AS (SELECT DISTINCT ON (device_id, timestamp) * FROM clean ORDER BY device_id, timestamp, seq DESC),
+s AS (SELECT *, lead(timestamp) OVER (PARTITION BY device_id ORDER BY timestamp) AS until FROM r),
+d AS (SELECT *, unnest([CAST(timestamp AS DATE), CAST(timestamp AS DATE) + 1])::DATE AS date
+      FROM s WHERE until <= timestamp + INTERVAL 60 SECONDS),
+p AS (SELECT *, (epoch_us(least(until, CAST(date + 1 AS TIMESTAMP))) -
+                 epoch_us(greatest(timestamp, CAST(date AS TIMESTAMP)))) / 1e6 AS seconds FROM d)
+SELECT device_id, date, sum(seconds) AS observed_s,
+       coalesce(sum(seconds) FILTER (WHERE voltage > 0), 0) AS on_s,
+       coalesce(sum(seconds) FILTER (WHERE voltage > 0 AND light_intensity >= 70), 0) AS daylight_on_s
+FROM p WHERE seconds > 0 GROUP BY 1, 2"""

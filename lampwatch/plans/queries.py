@@ -334,6 +334,11 @@ def device_drift_report(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.device_drift_report(cleaned(spark, folder))
 
 
+def lamp_burning_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """Seconds per device and day that a lamp was watched, burned, and burned in daylight."""
+    return analytics.lamp_burning_hours(cleaned(spark, folder))
+
+
 # ---------------------------------------------------------------- prediction log
 
 def _scored(spark: SparkSession, folder: str) -> DataFrame:
