@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lampwatch.operators import features as FE, ingest, knn, models, scoring, splitting
-from lampwatch.plans import backtest, model_home
+from lampwatch.plans import backtest, model_home, rescoring
 from lampwatch.plans import queries as Q
 from lampwatch.plans import training as TR
 from lampwatch.session import checkpoint_root, new_work_dir
@@ -168,6 +168,20 @@ def score_models(spark: SparkSession, folder: str) -> DataFrame:
     return scoring.scored_output(bundle.score(feats), feats)
 
 
+def promotion_check(spark: SparkSession, folder: str) -> DataFrame:
+    """The promotion job: new forecast models against the forecasts that were served."""
+    log, path = tables.prediction_log(spark, folder), os.path.join(new_work_dir(spark, "promotion"), "comparison")
+    return files.load_or_build(spark, path, lambda: rescoring.promotion_check(log, forecast_bundle(spark, folder)))
+
+
+def backfill_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """The backfill job: adds missing predictions to a stored copy of the log and returns them."""
+    work = new_work_dir(spark, "backfill")
+    log = os.path.join(work, "prediction_log")
+    tables.prediction_log(spark, folder).write.parquet(log)
+    return rescoring.backfill_log(spark, log, forecast_bundle(spark, folder), work)
+
+
 def score_scenarios(spark: SparkSession, folder: str) -> DataFrame:
     """What-if scoring of intensity 0..100, voltage 0 or 220 and hour 0..23."""
     bundle = forecast_bundle(spark, folder)
