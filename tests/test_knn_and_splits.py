@@ -71,6 +71,38 @@ def test_knn_groups_and_a_stored_index(spark, tmp_path, monkeypatch):
     assert knn.find_neighbours(again, queries).exceptAll(knn.find_neighbours(index, queries)).count() == 0
 
 
+def test_knn_among_other_groups(spark, monkeypatch):
+    """Held-out rows only meet the rows of all other groups, copies of themselves included."""
+    monkeypatch.setattr(knn, "CELL_ROWS", 20)
+    rows, x = _points(spark, 200, 1, dup_every=3)
+    rows = rows.withColumn("g", F.pmod("seq", F.lit(5)))
+    found = {}
+    for r in knn.knn_join(rows, rows, FEATS, 7, group="g", others=True).orderBy("rank").collect():
+        found.setdefault(r.q_seq, []).append((r.n_device_id, r.n_seq))
+    for g in range(5):
+        want = _brute({i: x[i] for i in range(g, 200, 5)}, {(1 + i % 4, i): x[i] for i in range(200) if i % 5 != g}, 7)
+        assert {i: found[i] for i in want} == want
+
+
+def test_a_search_meets_few_of_many_boxes(monkeypatch):
+    """It finds the cells that a comparison with every box finds, without making one."""
+    met, distances = [], knn._Level.distances
+    monkeypatch.setattr(knn._Level, "distances", lambda level, box, *a: met.append(len(box)) or distances(level, box, *a))
+    random = np.random.default_rng(4)
+    for side in (8, 64):
+        corner = np.stack(np.meshgrid(np.arange(side), np.arange(side)), -1).reshape(-1, 2).astype(float)
+        cell, group = random.permutation(len(corner)), np.zeros(len(corner), int)
+        boxes = knn._Boxes.around(cell, group, np.full(len(corner), 9), corner, corner + 0.9)
+        points = random.uniform(0, side, (50, 2))
+        apart = np.maximum(np.maximum(corner - points[:, None], points[:, None] - corner - 0.9), 0)
+        apart = np.sqrt((apart ** 2).sum(axis=2))
+        met.clear()
+        assert (boxes.close(points, group[:50], 7) == cell[apart.argmin(axis=1)]).all()
+        point, found = boxes.within(points, group[:50], np.full(50, 0.5))
+        assert set(zip(point, found)) == {(p, cell[c]) for p, c in zip(*np.nonzero(apart <= 0.5))}
+    assert sum(met) < 50 * len(corner) / 4
+
+
 def test_knn_work_per_query_stays_level(spark, monkeypatch):
     """Ten times the training rows don't make a query visit ten times the rows."""
     monkeypatch.setattr(knn, "CELL_ROWS", 64)
