@@ -170,3 +170,14 @@ def test_chunked_series_equals_plain_window(spark):
     pos = series.with_positions(df, bucket_width=1000)
     plain_rank = df.withColumn("rn", F.row_number().over(w))
     assert pos.join(plain_rank, ["device_id", "seq"]).filter("pos != rn").count() == 0
+
+
+def test_copies_of_the_own_group_still_leave_a_bound():
+    """A query whose cell holds only its own group is bounded by the next cells, not sent to all of them."""
+    points = np.array([[0.0]] * 10 + [[float(i)] for i in range(1, 11)])
+    block = knn._Block(np.array([[0.0], [1.0]]), np.array([[0.0], [10.0]]), np.array([0, 10, 20]), points,
+                       None, np.repeat([1, 2], 10))
+    bound = block.bound(np.array([[0.0], [0.0]]), np.array([1, 2]), 7)
+    assert bound == pytest.approx([7, 0], abs=1e-6)
+    query, _, distance = block.nearest(np.array([[0.0]]), np.array([1]), bound[:1], 7)
+    assert list(query) == [0] * 7 and list(distance) == [1, 2, 3, 4, 5, 6, 7]
