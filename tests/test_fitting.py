@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from lampwatch.operators import models
+from lampwatch.plans import training
 
 
 def _rows(spark, n):
@@ -16,3 +17,12 @@ def test_partitions_do_not_grow_with_the_rows(spark, monkeypatch):
     assert rows.columns == ["features", "label_idx"] and n == 5000
     sizes = [r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 5000 and max(sizes) <= 20
+
+
+def test_folds_are_judged_before_the_result_is_read(spark):
+    """Reading the result doesn't predict the held-out rows again, when they are no longer cached."""
+    folded = _rows(spark, 60).withColumn("fold", (F.col("seq") % 3 % 2).cast("int"))
+    result = training.cross_validate(folded, ["Malam", "Siang"], ["a"], 2, 2, 0.1, 20, "multinomial", 3, "distance", "kNN")
+    assert "rawPrediction" not in result._jdf.queryExecution().analyzed().toString()
+    assert {(r.model, len(r.fold_accuracy)) for r in result.collect()} == {
+        (training.TREE, 2), (training.LOGISTIC, 2), ("kNN", 2)}
