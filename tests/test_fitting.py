@@ -1,5 +1,6 @@
 """What the models read while they are fitted."""
 
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from lampwatch.operators import models
@@ -26,3 +27,13 @@ def test_folds_are_judged_before_the_result_is_read(spark):
     assert "rawPrediction" not in result._jdf.queryExecution().analyzed().toString()
     assert {(r.model, len(r.fold_accuracy)) for r in result.collect()} == {
         (training.TREE, 2), (training.LOGISTIC, 2), ("kNN", 2)}
+
+
+def test_a_model_of_two_classes_scores_after_an_observed_query(spark):
+    rows = _rows(spark, 60)
+    seen = Observation()
+    rows.observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get["n"] == 60
+    model = models.fit_logistic(models.fitting_rows(rows, "target", ["Malam", "Siang"], ["a"])[0], max_iter=20)
+    scored = models.predict_with_probabilities(model, models.assemble(rows, ["a"]), ["Malam", "Siang"], training.LOGISTIC)
+    assert {r.prediction for r in scored.collect()} <= {"Malam", "Siang"}
