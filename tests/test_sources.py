@@ -45,3 +45,24 @@ def test_load_or_build_reuses_the_stored_table(spark):
     second = files.load_or_build(spark, [path], build)
     assert calls == [1]
     assert first.count() == second.count() == 3
+
+
+def test_a_feed_is_written_in_one_pass_in_order_of_time(spark):
+    start = F.to_timestamp_ntz(F.lit("2026-03-02 10:00:00"))
+    rows = spark.range(100).select("id", (start + F.make_dt_interval(secs=F.col("id"))).alias("at"))
+    jobs = {}
+    for slices in (2, 10):
+        out = tempfile.mkdtemp(prefix="feed-")
+        spark.sparkContext.setJobGroup(out, "write a feed")
+        folders = files.replay_feed(rows, "at", out, slices)
+        jobs[slices] = len(spark.sparkContext.statusTracker().getJobIdsForGroup(out))
+        parts = [sorted(r.id for r in spark.read.schema(rows.schema).parquet(f).collect()) for f in folders]
+        assert len(parts) == slices and sum(parts, []) == list(range(100))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs[2] == jobs[10] > 0
+
+
+def test_an_empty_table_is_a_feed_without_rows(spark):
+    rows = _frame(spark).filter("false")
+    folders = files.replay_feed(rows, "timestamp", tempfile.mkdtemp(prefix="feed-"), 3)
+    assert [spark.read.schema(rows.schema).parquet(f).count() for f in folders] == [0, 0, 0]
