@@ -50,6 +50,17 @@ def test_reading_time_and_fallback(spark):
     assert str(out[2].timestamp) == "2026-03-02 10:00:02"
 
 
+def test_a_message_costs_few_pattern_searches(spark):
+    # made-up message with every kind of white space around its fields, for the test only
+    space = "\t\n\x0b\f\r\x1c\x1d\x1e\x1f \x85\xa0\u1680\u2000\u200a\u2028\u2029\u202f\u205f\u3000"
+    messages = _payloads(spark, [f"{{{space}{T}{space};{space}9_0{space};-INF{space}}}"])
+    read = ingest.parse_event_time(ingest.parse_payloads(messages))
+    row = read.first()
+    assert (row.timestamp_str, str(row.timestamp), row.light_intensity, row.voltage) == (T, T, 90.0, float("-inf"))
+    plan = read._jdf.queryExecution().optimizedPlan().toString().lower()
+    assert "regexp_" not in plan
+
+
 def test_dedupe_deliveries_keeps_earliest(spark):
     rows = [(1, 1, "2026-03-02 10:00:05", "t", "{b}"), (1, 1, "2026-03-02 10:00:01", "t", "{z}"),
             (1, 1, "2026-03-02 10:00:01", "t", "{a}"), (1, 2, "2026-03-02 10:00:09", "t", "{c}")]
