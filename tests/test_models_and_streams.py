@@ -34,6 +34,11 @@ def test_bundle_scores_obey_laws_and_reload(spark, small, tmp_path):
     assert a.exceptAll(b).count() == 0
 
 
+def test_live_messages_are_read_once_for_scoring(spark, small):
+    scored = model_queries.score_models(spark, small)
+    assert not [path for path in scored.inputFiles() if "lamp_payloads" in path]
+
+
 def test_forecast_models_beat_majority_guess(spark, small):
     tree = model_queries.fit_decision_tree(spark, small).cache()
     acc = tree.agg(F.avg((F.col("actual") == F.col("prediction")).cast("double"))).first()[0]
